@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlake.plans import ingest, marts, staging
+from orderlake.plans import ingest, marts, orders, quality, refresh, staging
 from orderlake.session import new_work_dir
 from orderlake.sources.raw import read_feed, read_raw_items, read_raw_orders, table_path
 from orderlake.sources.tables import materialize
@@ -101,3 +101,124 @@ def delivery_performance_job(spark: SparkSession, root: str) -> DataFrame:
     out = f"{new_work_dir(spark, 'delivery_performance')}/delivery_performance"
     stored = materialize(marts.delivery_performance(staged_orders(spark, root)), out)
     return stored.orderBy(stored.purchase_month.asc_nulls_last())
+
+
+# ---------------------------------------------------------------- checks and listings
+
+
+def duplicate_order_ids_job(spark: SparkSession, root: str) -> DataFrame:
+    """Order ids in more than one raw export row, before deduplication."""
+    return quality.duplicate_keys(raw_orders(spark, root), ["order_id"])
+
+
+def duplicate_item_keys_job(spark: SparkSession, root: str) -> DataFrame:
+    """(order_id, order_item_id) pairs in more than one raw order line."""
+    return quality.duplicate_keys(raw_items(spark, root), ["order_id", "order_item_id"])
+
+
+def null_required_values_job(spark: SparkSession, root: str) -> DataFrame:
+    return quality.null_required_values(staged_orders(spark, root), staged_items(spark, root))
+
+
+def unknown_order_statuses_job(spark: SparkSession, root: str) -> DataFrame:
+    return quality.unknown_order_statuses(staged_orders(spark, root))
+
+
+def orphan_order_items_job(spark: SparkSession, root: str) -> DataFrame:
+    return quality.orphan_order_items(staged_items(spark, root), staged_orders(spark, root))
+
+
+def price_out_of_range_job(spark: SparkSession, root: str) -> DataFrame:
+    """Prices not strictly above zero (the default range)."""
+    return quality.price_out_of_range(staged_items(spark, root))
+
+
+def delivered_without_date_job(spark: SparkSession, root: str) -> DataFrame:
+    return quality.check_delivered_has_date(staged_orders(spark, root))
+
+
+def estimate_before_purchase_job(spark: SparkSession, root: str) -> DataFrame:
+    return quality.check_estimate_not_before_purchase(staged_orders(spark, root))
+
+
+def delivery_before_purchase_job(spark: SparkSession, root: str) -> DataFrame:
+    return quality.check_delivery_not_before_purchase(staged_orders(spark, root))
+
+
+def negative_revenue_sellers_job(spark: SparkSession, root: str) -> DataFrame:
+    return quality.negative_revenue_sellers(marts.revenue_by_seller(staged_items(spark, root)))
+
+
+def timestamp_order_violations_job(spark: SparkSession, root: str) -> DataFrame:
+    return quality.timestamp_order_violations(staged_orders(spark, root))
+
+
+def delivered_orders_job(spark: SparkSession, root: str) -> DataFrame:
+    return orders.delivered_orders(staged_orders(spark, root))
+
+
+def order_delivery_durations_job(spark: SparkSession, root: str) -> DataFrame:
+    return orders.order_delivery_durations(staged_orders(spark, root))
+
+
+def preview_orders_job(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
+    """Schema and a handful of published orders."""
+    from orderlake.sources.tables import preview
+
+    return preview(published_orders(spark, root), n)
+
+
+# ---------------------------------------------------------------- gate, report and refresh
+
+
+def expected_counts_from_raw(spark: SparkSession, root: str) -> dict[str, int]:
+    """Rows each published table must hold: the distinct keys of its raw export (NULL is a key)."""
+    return {
+        "orders": raw_orders(spark, root).select("order_id").distinct().count(),
+        "order_items": raw_items(spark, root).select("order_id", "order_item_id").distinct().count(),
+    }
+
+
+def verify_row_counts_job(spark: SparkSession, root: str) -> DataFrame:
+    """Publish both tables, then compare their stored counts with the distinct raw keys."""
+    layout = refresh.RefreshLayout(new_work_dir(spark, "verify_row_counts"))
+    ingest.ingest_orders(spark, table_path(root, RAW_ORDERS), layout.orders)
+    ingest.ingest_order_items(spark, table_path(root, RAW_ITEMS), layout.order_items)
+    try:
+        return refresh.verify_row_counts(spark, expected_counts_from_raw(spark, root), layout)
+    except quality.RowCountGateFailed as failed:
+        return failed.report
+
+
+def quality_report_job(spark: SparkSession, root: str) -> DataFrame:
+    """Publish both tables and the seller mart, then write and return the quality report.
+
+    A failing error check makes the job fail after writing; the written report
+    is what this returns.
+    """
+    layout = refresh.RefreshLayout(new_work_dir(spark, "quality_report"))
+    ingest.ingest_orders(spark, table_path(root, RAW_ORDERS), layout.orders)
+    ingest.ingest_order_items(spark, table_path(root, RAW_ITEMS), layout.order_items)
+    stg_orders = staging.stage_orders(spark.read.parquet(layout.orders))
+    stg_items = staging.stage_order_items(spark.read.parquet(layout.order_items))
+    revenue = materialize(marts.revenue_by_seller(stg_items), layout.path("revenue_by_seller"))
+    report = quality.quality_report({"orders": stg_orders, "order_items": stg_items, "revenue_by_seller": revenue})
+    try:
+        return quality.write_quality_report(report, layout.quality_report)
+    except quality.QualityGateFailed as failed:
+        return failed.report
+
+
+def daily_refresh_job(spark: SparkSession, root: str) -> DataFrame:
+    """The whole refresh into a fresh target, gated on the distinct raw keys; returns the report."""
+    target = new_work_dir(spark, "daily_refresh")
+    try:
+        return refresh.daily_refresh(
+            spark,
+            table_path(root, RAW_ORDERS),
+            table_path(root, RAW_ITEMS),
+            target,
+            expected_counts_from_raw(spark, root),
+        )
+    except quality.QualityGateFailed as failed:
+        return failed.report
