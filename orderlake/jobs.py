@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlake.plans import ingest, marts, orders, quality, refresh, staging
+from orderlake.plans import customers, ingest, marts, orders, products, quality, refresh, sellers, staging
 from orderlake.session import new_work_dir
 from orderlake.sources.raw import read_feed, read_raw_items, read_raw_orders, table_path
 from orderlake.sources.tables import materialize
@@ -222,3 +222,98 @@ def daily_refresh_job(spark: SparkSession, root: str) -> DataFrame:
         )
     except quality.QualityGateFailed as failed:
         return failed.report
+
+
+# ---------------------------------------------------------------- order, seller, customer and product analytics
+
+
+def seller_delivery_performance_job(spark: SparkSession, root: str) -> DataFrame:
+    return sellers.seller_delivery_performance(staged_items(spark, root), staged_orders(spark, root))
+
+
+def monthly_revenue_job(spark: SparkSession, root: str) -> DataFrame:
+    return orders.monthly_revenue(staged_orders(spark, root), staged_items(spark, root))
+
+
+def order_value_summary_job(spark: SparkSession, root: str) -> DataFrame:
+    return orders.order_value_summary(staged_orders(spark, root), staged_items(spark, root))
+
+
+def top_sellers_per_month_job(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    return sellers.top_sellers_per_month(staged_items(spark, root), staged_orders(spark, root), k)
+
+
+def seller_monthly_revenue_running_job(spark: SparkSession, root: str) -> DataFrame:
+    return sellers.seller_monthly_revenue_running(staged_items(spark, root), staged_orders(spark, root))
+
+
+def customer_order_history_job(spark: SparkSession, root: str) -> DataFrame:
+    return customers.customer_order_history(staged_orders(spark, root), staged_items(spark, root))
+
+
+def customer_cohort_retention_job(spark: SparkSession, root: str) -> DataFrame:
+    return customers.customer_cohort_retention(staged_orders(spark, root))
+
+
+def daily_orders_rolling_job(spark: SparkSession, root: str) -> DataFrame:
+    return orders.daily_orders_rolling(staged_orders(spark, root))
+
+
+def delivery_days_histogram_job(spark: SparkSession, root: str) -> DataFrame:
+    return orders.delivery_days_histogram(staged_orders(spark, root))
+
+
+def shipping_limit_breaches_job(spark: SparkSession, root: str) -> DataFrame:
+    return sellers.shipping_limit_breaches(staged_items(spark, root), staged_orders(spark, root))
+
+
+def orders_without_items_job(spark: SparkSession, root: str) -> DataFrame:
+    return orders.orders_without_items(staged_orders(spark, root), staged_items(spark, root))
+
+
+def top_products_by_orders_job(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
+    return products.top_products_by_orders(staged_items(spark, root), k)
+
+
+def seller_repeat_customers_job(spark: SparkSession, root: str) -> DataFrame:
+    return sellers.seller_repeat_customers(staged_items(spark, root), staged_orders(spark, root))
+
+
+def open_order_backlog_job(spark: SparkSession, root: str) -> DataFrame:
+    return orders.open_order_backlog(published_orders(spark, root))
+
+
+def fulfillment_stage_times_job(spark: SparkSession, root: str) -> DataFrame:
+    return orders.fulfillment_stage_times(staged_orders(spark, root))
+
+
+def dedup_loss_report_job(spark: SparkSession, root: str) -> DataFrame:
+    return ingest.dedup_loss_report(raw_orders(spark, root), raw_items(spark, root))
+
+
+def late_deliveries_by_weekday_job(spark: SparkSession, root: str) -> DataFrame:
+    return orders.late_deliveries_by_weekday(staged_orders(spark, root))
+
+
+def revenue_by_order_status_job(spark: SparkSession, root: str) -> DataFrame:
+    return orders.revenue_by_order_status(staged_orders(spark, root), staged_items(spark, root))
+
+
+def delivery_days_percentiles_job(spark: SparkSession, root: str) -> DataFrame:
+    return orders.delivery_days_percentiles(staged_orders(spark, root))
+
+
+def approx_delivery_days_quantiles_job(spark: SparkSession, root: str) -> DataFrame:
+    return orders.approx_delivery_days_quantiles(staged_orders(spark, root))
+
+
+def approx_distinct_customers_by_month_job(spark: SparkSession, root: str) -> DataFrame:
+    return orders.approx_distinct_customers_by_month(staged_orders(spark, root))
+
+
+def approx_seller_order_counts_job(spark: SparkSession, root: str) -> DataFrame:
+    return sellers.approx_seller_order_counts(staged_items(spark, root))
+
+
+def stratified_order_sample_job(spark: SparkSession, root: str, fraction: float = 0.01, seed: int = 7) -> DataFrame:
+    return orders.stratified_order_sample(staged_orders(spark, root), fraction, seed)

@@ -8,6 +8,8 @@ in another order, publishes the same table.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -89,3 +91,70 @@ def ingest_order_items(spark: SparkSession, source: str, target: str, fmt: str =
 # Plain-SQL statements of the published tables, over views of the raw exports.
 PUBLISHED_ORDERS_SQL = sqltext.PUBLISHED_ORDERS
 PUBLISHED_ITEMS_SQL = sqltext.PUBLISHED_ITEMS
+
+
+def dedup_accounting(raw: DataFrame, published: DataFrame, table_name: str, key: list[str]) -> DataFrame:
+    """One row accounting for every raw row that deduplication removed.
+
+    raw_rows = kept_rows + exact_repeats + conflicting_dropped. Exact copies
+    are collapsed first (a map-side combined aggregation over all columns);
+    the raw and published counts meet in a union grouped by table name.
+    """
+    null_key = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in key])
+    copies = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("__copies"))
+    raw_side = copies.agg(
+        F.sum("__copies").alias("raw_rows"),
+        F.count(F.lit(1)).alias("distinct_rows"),
+        F.sum(F.when(null_key, F.col("__copies")).otherwise(F.lit(0))).alias("null_key_rows"),
+    ).select(F.lit(table_name).alias("table_name"), "raw_rows", "distinct_rows", F.lit(0).cast("long").alias("kept_rows"), "null_key_rows")
+    kept_side = published.agg(F.count(F.lit(1)).alias("kept_rows")).select(
+        F.lit(table_name).alias("table_name"),
+        F.lit(0).cast("long").alias("raw_rows"),
+        F.lit(0).cast("long").alias("distinct_rows"),
+        "kept_rows",
+        F.lit(0).cast("long").alias("null_key_rows"),
+    )
+    totals = raw_side.unionByName(kept_side).groupBy("table_name").agg(
+        *[F.sum(c).cast("long").alias(c) for c in ("raw_rows", "distinct_rows", "kept_rows", "null_key_rows")]
+    )
+    return totals.select(
+        "table_name",
+        "raw_rows",
+        "distinct_rows",
+        "kept_rows",
+        (F.col("raw_rows") - F.col("distinct_rows")).alias("exact_repeats"),
+        (F.col("distinct_rows") - F.col("kept_rows")).alias("conflicting_dropped"),
+        "null_key_rows",
+    )
+
+
+def dedup_loss_report(raw_orders: DataFrame, raw_items: DataFrame) -> DataFrame:
+    """Dedup accounting for both raw exports."""
+    return dedup_accounting(raw_orders, publish_orders(raw_orders), "purchase_orders", list(ORDER_KEY)).unionByName(
+        dedup_accounting(raw_items, publish_order_items(raw_items), "order_items", list(ITEM_KEY))
+    )
+
+
+def _accounting_sql(table: str, cols: str, key_null: str, published: str) -> str:
+    return f"""
+SELECT '{table}' AS table_name, sum(c) AS raw_rows, count(*) AS distinct_rows, (SELECT count(*) FROM ({published})) AS kept_rows,
+       sum(c) - count(*) AS exact_repeats, count(*) - (SELECT count(*) FROM ({published})) AS conflicting_dropped,
+       sum(CASE WHEN {key_null} THEN c ELSE 0 END) AS null_key_rows
+FROM (SELECT {cols}, count(*) AS c FROM {table} GROUP BY {cols})"""
+
+
+DEDUP_LOSS_REPORT_SQL = (
+    _accounting_sql(
+        "purchase_orders",
+        "order_id, customer_id, order_status, " + ", ".join(ORDER_TIME_COLUMNS) + ", exported_at",
+        "order_id IS NULL",
+        sqltext.PUBLISHED_ORDERS,
+    )
+    + "\nUNION ALL\n"
+    + _accounting_sql(
+        "order_items",
+        "order_id, order_item_id, product_id, seller_id, shipping_limit_date, price, freight_value",
+        "order_id IS NULL OR order_item_id IS NULL",
+        sqltext.PUBLISHED_ITEMS,
+    )
+)

@@ -31,7 +31,7 @@ def _norm(v):
             return "nan"
         return round(v, 9)
     if isinstance(v, decimal.Decimal):
-        return v.normalize() if v == v.to_integral_value() else v
+        return v.normalize()
     if isinstance(v, bool):
         return v
     return v
