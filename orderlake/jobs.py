@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlake.plans import customers, ingest, marts, orders, products, quality, refresh, sellers, staging
+from orderlake.plans import customers, feed as feeds, ingest, marts, orders, products, quality, refresh, sellers, staging
 from orderlake.session import new_work_dir
 from orderlake.sources.raw import read_feed, read_raw_items, read_raw_orders, table_path
 from orderlake.sources.tables import materialize
@@ -317,3 +317,62 @@ def approx_seller_order_counts_job(spark: SparkSession, root: str) -> DataFrame:
 
 def stratified_order_sample_job(spark: SparkSession, root: str, fraction: float = 0.01, seed: int = 7) -> DataFrame:
     return orders.stratified_order_sample(staged_orders(spark, root), fraction, seed)
+
+
+# ---------------------------------------------------------------- status feed
+
+
+def status_transition_counts_job(spark: SparkSession, root: str) -> DataFrame:
+    return feeds.status_transition_counts(feed(spark, root))
+
+
+def feed_event_lag_stats_job(spark: SparkSession, root: str) -> DataFrame:
+    return feeds.feed_event_lag_stats(feed(spark, root))
+
+
+def feed_table_reconciliation_job(spark: SparkSession, root: str) -> DataFrame:
+    """Feed orders whose latest status disagrees with, or is missing from, the published orders."""
+    return feeds.feed_table_reconciliation(feeds.latest_status(feed(spark, root)), published_orders(spark, root))
+
+
+def _feed_source(root: str) -> str:
+    from orderlake.streaming.common import file_source_pattern
+
+    return file_source_pattern(table_path(root, FEED))
+
+
+def stream_event_dedup_job(spark: SparkSession, root: str) -> DataFrame:
+    """Copy the feed, read as a stream, into a table holding each event once."""
+    from orderlake.streaming import feed_streams
+
+    work = new_work_dir(spark, "stream_event_dedup")
+    feed_streams.start_event_dedup(spark, _feed_source(root), f"{work}/events", f"{work}/_checkpoint")
+    return feed_streams.event_dedup_table(spark, f"{work}/events")
+
+
+def late_event_quarantine_job(spark: SparkSession, root: str) -> DataFrame:
+    """Route feed events more than two days late to a quarantine table and return that table."""
+    from orderlake.streaming import feed_streams
+
+    work = new_work_dir(spark, "late_event_quarantine")
+    paths = feed_streams.QuarantinePaths(f"{work}/events", f"{work}/quarantine")
+    feed_streams.start_late_event_quarantine(spark, _feed_source(root), paths, f"{work}/_checkpoint")
+    return feed_streams.quarantine_table(spark, paths)
+
+
+def stream_status_counts_hourly_job(spark: SparkSession, root: str) -> DataFrame:
+    """Events per hour of event time and status from the feed read as a stream."""
+    from orderlake.streaming import feed_streams
+
+    work = new_work_dir(spark, "stream_status_counts_hourly")
+    feed_streams.start_hourly_status_counts(spark, _feed_source(root), f"{work}/counts", f"{work}/_checkpoint")
+    return feed_streams.hourly_status_counts(spark, f"{work}/counts", f"{work}/_checkpoint")
+
+
+def stream_order_status_latest_job(spark: SparkSession, root: str) -> DataFrame:
+    """Each order's current status, upserted from the feed read as a stream."""
+    from orderlake.streaming import feed_streams
+
+    work = new_work_dir(spark, "stream_order_status_latest")
+    feed_streams.start_latest_status(spark, _feed_source(root), f"{work}/latest", f"{work}/_checkpoint")
+    return feed_streams.latest_status_table(spark, f"{work}/latest")
