@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlake.plans import customers, feed as feeds, ingest, marts, orders, products, quality, refresh, sellers, staging
+from orderlake.plans import customers, feed as feeds, ingest, marts, orders, products, quality, refresh, sellers, staging, storage
 from orderlake.session import new_work_dir
 from orderlake.sources.raw import read_feed, read_raw_items, read_raw_orders, table_path
 from orderlake.sources.tables import materialize
@@ -376,3 +376,87 @@ def stream_order_status_latest_job(spark: SparkSession, root: str) -> DataFrame:
     work = new_work_dir(spark, "stream_order_status_latest")
     feed_streams.start_latest_status(spark, _feed_source(root), f"{work}/latest", f"{work}/_checkpoint")
     return feed_streams.latest_status_table(spark, f"{work}/latest")
+
+
+# ---------------------------------------------------------------- storage
+
+
+def partitioned_orders_export_job(spark: SparkSession, root: str) -> DataFrame:
+    """Write published orders partitioned by purchase month and report rows per partition."""
+    path = f"{new_work_dir(spark, 'partitioned_orders_export')}/orders_by_month"
+    return storage.export_by_purchase_month(published_orders(spark, root), path)
+
+
+def refresh_month_partition_job(spark: SparkSession, root: str) -> DataFrame:
+    """Store the delivery performance mart, then recompute its latest purchase month in place."""
+    import datetime as dt
+    import uuid
+
+    from pyspark.sql import functions as F
+
+    work = new_work_dir(spark, "refresh_month_partition")
+    table = f"delivery_performance_{uuid.uuid4().hex[:12]}"
+    stored_orders = materialize(staged_orders(spark, root), f"{work}/orders")
+    storage.store_delivery_performance(spark, stored_orders, table, f"{work}/delivery_performance")
+    latest = stored_orders.agg(F.max("order_purchase_timestamp")).first()[0]
+    month = dt.date(latest.year, latest.month, 1) if latest else dt.date(1970, 1, 1)
+    return storage.refresh_month(spark, stored_orders, table, month)
+
+
+def upsert_latest_orders_job(spark: SparkSession, root: str) -> DataFrame:
+    """Merge the order export as daily batches into an upsert log and return the current orders."""
+    log = f"{new_work_dir(spark, 'upsert_latest_orders')}/orders_log"
+    storage.merge_export_batches(spark, raw_orders(spark, root), log)
+    return storage.current_orders(spark, log)
+
+
+def order_version_history_job(spark: SparkSession, root: str) -> DataFrame:
+    return storage.order_version_history(raw_orders(spark, root))
+
+
+# ---------------------------------------------------------------- relational database
+
+
+def embedded_database(spark: SparkSession, name: str) -> tuple[str, dict[str, str]]:
+    """URL and properties of a fresh database embedded in this process, in a new work folder.
+
+    It is visible only to this process, which suits single-machine runs and
+    tests; on a cluster pass the URL of a shared database instead.
+    """
+    work = new_work_dir(spark, name)
+    local = work[len("file:"):] if work.startswith("file:") else work
+    if "://" in local:
+        raise ValueError("an embedded database needs a local folder; pass a database URL instead")
+    return f"jdbc:derby:{local}/db;create=true", {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+
+
+def publish_orders_jdbc_job(spark: SparkSession, root: str) -> DataFrame:
+    """Publish orders to a database table twice, with a view on it in between, and read it back."""
+    from orderlake.sources import jdbc
+
+    url, props = embedded_database(spark, "publish_orders_jdbc")
+    orders_df = published_orders(spark, root)
+    jdbc.publish_table(orders_df, url, "orders", props)
+    jdbc.execute(spark, url, "CREATE VIEW orders_view AS SELECT * FROM orders", props)
+    jdbc.publish_table(orders_df, url, "orders", props)
+    jdbc.read_table(spark, url, "orders_view", props).count()
+    return jdbc.read_table(spark, url, "orders", props)
+
+
+def read_orders_jdbc_partitioned_job(spark: SparkSession, root: str, parts: int = 4) -> DataFrame:
+    """Publish orders to a database table, then read it back in parallel purchase-time ranges."""
+    from orderlake.sources import jdbc
+
+    url, props = embedded_database(spark, "read_orders_jdbc_partitioned")
+    jdbc.publish_table(published_orders(spark, root), url, "orders", props)
+    return jdbc.read_table_in_ranges(spark, url, "orders", props, "order_purchase_timestamp", parts)
+
+
+def remote_table_counts_job(spark: SparkSession, root: str) -> DataFrame:
+    """Publish orders and items to a database, then count both tables inside it."""
+    from orderlake.sources import jdbc
+
+    url, props = embedded_database(spark, "remote_table_counts")
+    jdbc.publish_table(published_orders(spark, root), url, "orders", props)
+    jdbc.publish_table(published_items(spark, root), url, "order_items", props)
+    return jdbc.remote_counts(spark, url, ["orders", "order_items"], props)
