@@ -460,3 +460,37 @@ def remote_table_counts_job(spark: SparkSession, root: str) -> DataFrame:
     jdbc.publish_table(published_orders(spark, root), url, "orders", props)
     jdbc.publish_table(published_items(spark, root), url, "order_items", props)
     return jdbc.remote_counts(spark, url, ["orders", "order_items"], props)
+
+
+# ---------------------------------------------------------------- export file streams
+
+
+def stream_ingest_order_extracts_job(spark: SparkSession, root: str) -> DataFrame:
+    """Upsert the order export, read as a stream of files, into the orders table."""
+    from orderlake.streaming import file_streams
+    from orderlake.streaming.common import file_source_pattern
+
+    work = new_work_dir(spark, "stream_ingest_order_extracts")
+    source = file_source_pattern(table_path(root, RAW_ORDERS))
+    file_streams.start_order_extract_ingest(spark, source, f"{work}/orders_log", f"{work}/_checkpoint")
+    return file_streams.ingested_orders(spark, f"{work}/orders_log")
+
+
+def stream_seller_revenue_job(spark: SparkSession, root: str) -> DataFrame:
+    """Seller revenue maintained from the order-line export read as a stream of files."""
+    from orderlake.streaming import file_streams
+    from orderlake.streaming.common import file_source_pattern
+
+    work = new_work_dir(spark, "stream_seller_revenue")
+    source = file_source_pattern(table_path(root, RAW_ITEMS))
+    file_streams.start_seller_revenue(spark, source, f"{work}/lines_log", f"{work}/sellers_log", f"{work}/_checkpoint")
+    return file_streams.seller_revenue_table(spark, f"{work}/sellers_log")
+
+
+def stream_overdue_shipments_job(spark: SparkSession, root: str) -> DataFrame:
+    """Alerts for orders shipped but not delivered within fifteen days, from the feed read as a stream."""
+    from orderlake.streaming import feed_streams
+
+    work = new_work_dir(spark, "stream_overdue_shipments")
+    feed_streams.start_overdue_shipments(spark, _feed_source(root), f"{work}/alerts", f"{work}/_checkpoint")
+    return feed_streams.overdue_shipments(spark, f"{work}/alerts")

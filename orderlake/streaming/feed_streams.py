@@ -212,3 +212,99 @@ __all__ = [
     "start_late_event_quarantine",
     "start_latest_status",
 ]
+
+
+# ---------------------------------------------------------------- overdue shipments
+
+
+OVERDUE_AFTER_DAYS = 15
+_MICROS_PER_DAY = 86_400_000_000
+
+
+def _overdue_tracker(days: int):
+    """State function per order: earliest shipped and delivered times; decide when the deadline passes."""
+    import pandas as pd
+
+    window = days * _MICROS_PER_DAY
+
+    def alert(order_id, shipped):
+        return pd.DataFrame({"order_id": [order_id], "shipped_us": [shipped], "deadline_us": [shipped + window]})
+
+    def track(key, batches, state):
+        order_id = key[0]
+        shipped, delivered, decided = state.get if state.exists else (None, None, False)
+        if state.hasTimedOut:
+            # The watermark passed the deadline: decide once and remember that.
+            state.update((shipped, delivered, True))
+            if delivered is None or delivered > shipped + window:
+                yield alert(order_id, shipped)
+            return
+        if decided:
+            return
+        for pdf in batches:
+            s = pdf.loc[pdf["order_status"] == "shipped", "event_us"]
+            d = pdf.loc[pdf["order_status"] == "delivered", "event_us"]
+            if len(s):
+                shipped = int(s.min()) if shipped is None else min(shipped, int(s.min()))
+            if len(d):
+                delivered = int(d.min()) if delivered is None else min(delivered, int(d.min()))
+        if shipped is None:
+            # Deliveries without a shipment yet: keep them, without a timer, for a later shipment.
+            state.update((shipped, delivered, False))
+            return
+        deadline_ms = (shipped + window) // 1000
+        if deadline_ms < state.getCurrentWatermarkMs():
+            state.update((shipped, delivered, True))
+            if delivered is None or delivered > shipped + window:
+                yield alert(order_id, shipped)
+            return
+        state.update((shipped, delivered, False))
+        state.setTimeoutTimestamp(deadline_ms)
+
+    return track
+
+
+def start_overdue_shipments(
+    spark: SparkSession,
+    source: str,
+    target: str,
+    checkpoint: str,
+    days: int = OVERDUE_AFTER_DAYS,
+    allowed_lateness: str = "0 seconds",
+    once: bool = True,
+    **opts,
+) -> StreamingQuery:
+    """Alert once per order shipped but not delivered within ``days`` days of its first shipment.
+
+    Per order the state holds the earliest shipped and delivered event
+    times and whether the order was decided. An event-time timer fires when
+    the watermark passes the deadline; the alert is appended then, and the
+    decided mark keeps a later event from raising it twice. Times cross into
+    Python as epoch microseconds, so the session time zone plays no part.
+    """
+    from pyspark.sql.streaming.state import GroupStateTimeout
+
+    events = (
+        feed_stream(spark, source, opts.get("max_files_per_trigger"))
+        .where(F.col("order_status").isin("shipped", "delivered"))
+        .withWatermark("event_time", allowed_lateness)
+        .select("order_id", "order_status", "event_time", F.unix_micros("event_time").alias("event_us"))
+    )
+    alerts = events.groupBy("order_id").applyInPandasWithState(
+        _overdue_tracker(days),
+        "order_id string, shipped_us long, deadline_us long",
+        "shipped long, delivered long, decided boolean",
+        "append",
+        GroupStateTimeout.EventTimeTimeout,
+    )
+    out = alerts.select(
+        "order_id",
+        F.timestamp_micros("shipped_us").alias("shipped_at"),
+        F.timestamp_micros("deadline_us").alias("deadline"),
+    )
+    writer = out.writeStream.format("parquet").outputMode("append").option("path", target)
+    return start(writer, checkpoint, once)
+
+
+def overdue_shipments(spark: SparkSession, target: str) -> DataFrame:
+    return spark.read.schema("order_id string, shipped_at timestamp, deadline timestamp").parquet(target)

@@ -18,6 +18,7 @@ CASES = [
     ("feed_event_lag_stats", jobs.feed_event_lag_stats_job, feeds.FEED_EVENT_LAG_STATS_SQL),
     ("feed_table_reconciliation", jobs.feed_table_reconciliation_job, feeds.FEED_TABLE_RECONCILIATION_SQL),
     ("stream_order_status_latest", jobs.stream_order_status_latest_job, feeds.LATEST_STATUS_SQL),
+    ("stream_overdue_shipments", jobs.stream_overdue_shipments_job, feeds.OVERDUE_SHIPMENTS_SQL),
 ]
 
 HOURLY_SQL = feeds.HOURLY_STATUS_COUNTS_SQL
@@ -66,12 +67,14 @@ def test_restart_neither_loses_nor_repeats(spark, small_root):
     dedup_target, dedup_ck = os.path.join(base, "dedup"), os.path.join(base, "dedup_ck")
     latest_log, latest_ck = os.path.join(base, "latest"), os.path.join(base, "latest_ck")
     hourly_target, hourly_ck = os.path.join(base, "hourly"), os.path.join(base, "hourly_ck")
+    alerts_target, alerts_ck = os.path.join(base, "alerts"), os.path.join(base, "alerts_ck")
     for i in range(4):
         land(i)
         # Each run is a restart from the saved progress of the previous one.
         feed_streams.start_event_dedup(spark, source, dedup_target, dedup_ck)
         feed_streams.start_latest_status(spark, source, latest_log, latest_ck)
         feed_streams.start_hourly_status_counts(spark, source, hourly_target, hourly_ck)
+        feed_streams.start_overdue_shipments(spark, source, alerts_target, alerts_ck)
     assert_same_rows(spark_rows(feed_streams.event_dedup_table(spark, dedup_target)), sql_rows(small_root, DEDUP_SQL), "dedup")
     assert_same_rows(
         spark_rows(feed_streams.latest_status_table(spark, latest_log)), sql_rows(small_root, feeds.LATEST_STATUS_SQL), "latest"
@@ -79,3 +82,6 @@ def test_restart_neither_loses_nor_repeats(spark, small_root):
     assert_same_rows(
         spark_rows(feed_streams.hourly_status_counts(spark, hourly_target, hourly_ck)), sql_rows(small_root, HOURLY_SQL), "hourly"
     )
+    assert_same_rows(
+        spark_rows(feed_streams.overdue_shipments(spark, alerts_target)), sql_rows(small_root, feeds.OVERDUE_SHIPMENTS_SQL), "alerts"
+    )
