@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlake.plans import customers, feed as feeds, ingest, marts, orders, products, quality, refresh, sellers, staging, storage
+from orderlake.plans import customers, feed as feeds, graph, ingest, models, marts, orders, products, quality, refresh, sellers, staging, storage
 from orderlake.session import new_work_dir
 from orderlake.sources.raw import read_feed, read_raw_items, read_raw_orders, table_path
 from orderlake.sources.tables import materialize
@@ -494,3 +494,41 @@ def stream_overdue_shipments_job(spark: SparkSession, root: str) -> DataFrame:
     work = new_work_dir(spark, "stream_overdue_shipments")
     feed_streams.start_overdue_shipments(spark, _feed_source(root), f"{work}/alerts", f"{work}/_checkpoint")
     return feed_streams.overdue_shipments(spark, f"{work}/alerts")
+
+
+# ---------------------------------------------------------------- graph
+
+
+def seller_order_components_job(spark: SparkSession, root: str) -> DataFrame:
+    return graph.seller_order_components(staged_items(spark, root))
+
+
+# ---------------------------------------------------------------- predictive jobs
+
+
+def _store_metrics(spark: SparkSession, metrics: dict, path: str) -> None:
+    spark.createDataFrame([{k: float(v) for k, v in metrics.items()}]).coalesce(1).write.mode("overwrite").parquet(path)
+
+
+def late_delivery_model_job(spark: SparkSession, root: str) -> DataFrame:
+    """Fit the late-delivery classifier, store it with its held-out AUC, and score the open orders."""
+    work = new_work_dir(spark, "late_delivery_model")
+    fitted = models.late_delivery_model(staged_orders(spark, root), staged_items(spark, root), f"{work}/model")
+    _store_metrics(spark, fitted.metrics, f"{work}/metrics")
+    return fitted.scores
+
+
+def delivery_days_regression_job(spark: SparkSession, root: str) -> DataFrame:
+    """Fit the delivery-days regression, store it with its held-out errors, and predict the open orders."""
+    work = new_work_dir(spark, "delivery_days_regression")
+    fitted = models.delivery_days_regression(staged_orders(spark, root), staged_items(spark, root), f"{work}/model")
+    _store_metrics(spark, fitted.metrics, f"{work}/metrics")
+    return fitted.scores
+
+
+def seller_segments_job(spark: SparkSession, root: str) -> DataFrame:
+    return models.seller_segments(staged_orders(spark, root), staged_items(spark, root))
+
+
+def monthly_order_forecast_job(spark: SparkSession, root: str) -> DataFrame:
+    return models.monthly_order_forecast(staged_orders(spark, root), staged_items(spark, root))
