@@ -61,17 +61,25 @@ def keep_first_per_key(df: DataFrame, key: Sequence[str], order: Sequence[SortKe
 
     Columns and their order are kept. Rows that tie on every ``order`` column
     are broken by the remaining columns in table order, ascending, NULLs last.
+    Ascending columns are read back from the ordering struct itself; only
+    columns stored there in another form travel as extra payload.
     """
     key = list(key)
     order = list(order)
     named = {k.column for k in order}
-    rest = [SortKey(c) for c in df.columns if c not in key and c not in named]
-    payload = [c for c in df.columns if c not in key]
-    best = F.min(
-        F.struct(
-            order_struct(df, order + rest).alias("o"),
-            F.struct(*[F.col(c) for c in payload]).alias("p"),
-        )
-    ).alias("best")
-    kept = df.groupBy(*key).agg(best)
-    return kept.select(*[F.col(k) for k in key], *[F.col(f"best.p.{c}").alias(c) for c in payload]).select(*df.columns)
+    full_order = order + [SortKey(c) for c in df.columns if c not in key and c not in named]
+    position = {k.column: i for i, k in enumerate(full_order) if not k.descending}
+    payload = [c for c in df.columns if c not in key and c not in position]
+    parts = [order_struct(df, full_order).alias("o")]
+    if payload:
+        parts.append(F.struct(*[F.col(c) for c in payload]).alias("p"))
+    kept = df.groupBy(*key).agg(F.min(F.struct(*parts)).alias("best"))
+
+    def value(c: str):
+        if c in key:
+            return F.col(c)
+        if c in position:
+            return F.col(f"best.o.v{position[c]}").alias(c)
+        return F.col(f"best.p.{c}").alias(c)
+
+    return kept.select(*[value(c) for c in df.columns])

@@ -1,5 +1,9 @@
 """Predictive jobs on Spark ML: late-delivery risk, delivery time, seller segments, order forecast.
 
+Feature tables are persisted (memory, spilling to disk) while a model trains,
+evaluates and scores, so the raw tables are not re-read for every pass; lost
+blocks are recomputed from their lineage.
+
 Features use only what is known when an order is placed: its purchase and
 promised times and its lines (count, sellers, products, price, freight and
 the sellers' shipping deadlines), plus each seller's line volume. Training and scoring run as distributed Spark ML
@@ -11,6 +15,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.clustering import KMeans
@@ -134,7 +139,7 @@ def late_delivery_model(orders: DataFrame, items: DataFrame, model_path: str | N
     delivery strictly after the estimate. Reports the held-out area under the
     ROC curve and stores the fitted pipeline at ``model_path`` when given.
     """
-    features = order_features(orders, items)
+    features = order_features(orders, items).persist(StorageLevel.MEMORY_AND_DISK)
     labelled = features.where(F.col(PURCHASED).isNotNull() & F.col(DELIVERED).isNotNull() & F.col(ESTIMATED).isNotNull())
     labelled = labelled.withColumn("label", (F.col(DELIVERED) > F.col(ESTIMATED)).cast("double"))
     train, test = labelled.where(~held_out()), labelled.where(held_out())
@@ -156,7 +161,7 @@ def delivery_days_regression(orders: DataFrame, items: DataFrame, model_path: st
     Trained on orders with purchase and delivery times. Reports the held-out
     mean absolute error next to that of always predicting the training mean.
     """
-    features = order_features(orders, items)
+    features = order_features(orders, items).persist(StorageLevel.MEMORY_AND_DISK)
     labelled = features.where(F.col(PURCHASED).isNotNull() & F.col(DELIVERED).isNotNull()).withColumn(
         "label", seconds_between(PURCHASED, DELIVERED).cast("double") / F.lit(SECONDS_PER_DAY)
     )
@@ -210,7 +215,7 @@ def seller_segments(orders: DataFrame, items: DataFrame, k: int = 4, seed: int =
     Revenue and volume enter on a log scale; all four features are scaled to
     unit variance before k-means.
     """
-    profiles = seller_profiles(orders, items)
+    profiles = seller_profiles(orders, items).persist(StorageLevel.MEMORY_AND_DISK)
     prepared = profiles.select(
         "*",
         F.log1p(F.greatest(F.coalesce(F.col("total_revenue").cast("double"), F.lit(0.0)), F.lit(0.0))).alias("f_revenue"),
@@ -259,7 +264,7 @@ def monthly_order_forecast(orders: DataFrame, items: DataFrame, horizon: int = 3
     history is first reduced to one row per month by a distributed aggregation.
     """
     spark = orders.sparkSession
-    history = monthly_history(orders, items)
+    history = monthly_history(orders, items).persist(StorageLevel.MEMORY_AND_DISK)
     t = F.year("month") * 12 + F.month("month") - 1
     last = history.agg(F.max(t)).first()[0]
     if last is None:

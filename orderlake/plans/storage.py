@@ -115,16 +115,15 @@ def merge_export_batches(spark: SparkSession, raw_orders: DataFrame, log_path: s
             done = set()
     pending = typed.where(~F.col(BATCH_DATE).isin(list(done))) if done else typed
     per_batch = keep_first_per_key(pending, [*ORDER_KEY, BATCH_DATE], ingest.ORDER_SURVIVOR)
-    dates = sorted(r[0] for r in per_batch.select(BATCH_DATE).distinct().collect())
-    if dates:
-        (
-            per_batch.repartition(BATCH_DATE)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(BATCH_DATE)
-            .parquet(log_path)
-        )
-    return dates
+    (
+        per_batch.repartition(BATCH_DATE)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(BATCH_DATE)
+        .parquet(log_path)
+    )
+    merged = {r[0] for r in spark.read.parquet(log_path).select(BATCH_DATE).distinct().collect()}
+    return sorted(merged - done)
 
 
 def current_orders(spark: SparkSession, log_path: str) -> DataFrame:

@@ -242,11 +242,13 @@ def _overdue_tracker(days: int):
         if decided:
             return
         for pdf in batches:
-            s = pdf.loc[pdf["order_status"] == "shipped", "event_us"]
-            d = pdf.loc[pdf["order_status"] == "delivered", "event_us"]
-            if len(s):
+            status = pdf["order_status"].to_numpy()
+            times = pdf["event_us"].to_numpy()
+            s = times[status == "shipped"]
+            d = times[status == "delivered"]
+            if s.size:
                 shipped = int(s.min()) if shipped is None else min(shipped, int(s.min()))
-            if len(d):
+            if d.size:
                 delivered = int(d.min()) if delivered is None else min(delivered, int(d.min()))
         if shipped is None:
             # Deliveries without a shipment yet: keep them, without a timer, for a later shipment.
