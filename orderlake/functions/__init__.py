@@ -1,5 +1,6 @@
 """Column expressions shared by the jobs: zone-free times and exact rounding."""
 
+from orderlake.functions.keys import concat_key
 from orderlake.functions.numbers import money_cents, parse_money, rounded_decimal, rounded_ratio
 from orderlake.functions.times import (
     days_between,
@@ -13,6 +14,7 @@ from orderlake.functions.times import (
 )
 
 __all__ = [
+    "concat_key",
     "days_between",
     "is_late",
     "iso_weekday",

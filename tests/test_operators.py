@@ -28,3 +28,41 @@ def test_keep_first_per_key_ignores_input_order(spark):
     got = sorted(map(tuple, keep_first_per_key(df, ["k"], order).collect()), key=str)
     again = sorted(map(tuple, keep_first_per_key(df.orderBy(F.rand(3)).repartition(3), ["k"], order).collect()), key=str)
     assert got == again == sorted([("a", 2, "x"), (None, 5, "p"), ("b", None, "y")], key=str)
+
+
+def test_functions_on_odd_values(spark):
+    import datetime as dt
+
+    from orderlake.functions import concat_key, days_between, late_flag, month_start, parse_money, parse_timestamp_text
+    from orderlake.functions.numbers import rounded_ratio
+
+    rows = [
+        ("o1", 1, "2024-02-29 23:59:59", "12.5", 201, 2),
+        ("o2", None, "2023-02-30 10:15:00", "40", -201, 2),
+        (None, 3, "31/12/2023 09:00", "1.005", 1, 3),
+        ("o4", 4, " 2024-01-01 00:00:00", "-0.01", 0, 0),
+    ]
+    df = spark.createDataFrame(rows, "a string, b int, ts string, money string, n long, d long")
+    got = df.select(
+        concat_key("a", "b").alias("k"),
+        parse_timestamp_text("ts").alias("t"),
+        parse_money("money").alias("m"),
+        rounded_ratio("n", "d").alias("r"),
+    ).collect()
+    assert [r["k"] for r in got] == ["o1-1", None, None, "o4-4"]
+    assert [r["t"] for r in got] == [dt.datetime(2024, 2, 29, 23, 59, 59), None, None, None]
+    assert [str(r["m"]) if r["m"] is not None else None for r in got] == ["12.50", "40.00", None, "-0.01"]
+    assert [str(r["r"]) if r["r"] is not None else None for r in got] == ["100.50", "-100.50", "0.33", None]
+
+    times = spark.createDataFrame(
+        [(dt.datetime(2017, 10, 14, 0, 0), dt.datetime(2017, 10, 15, 0, 0), dt.datetime(2017, 10, 15, 0, 0))],
+        "s timestamp_ntz, e timestamp_ntz, p timestamp_ntz",
+    )
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        # A day that lost an hour to daylight saving in this zone still counts 86,400 seconds.
+        spark.conf.set("spark.sql.session.timeZone", "America/Sao_Paulo")
+        row = times.select(days_between("s", "e").alias("d"), late_flag("e", "p").alias("l"), month_start("e").alias("m")).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    assert row["d"] == 1.0 and row["l"] == 0 and row["m"] == dt.date(2017, 10, 1)
