@@ -8,12 +8,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from orderlake.functions.times import month_start
 from orderlake.operators.dedup import keep_first_per_key
+from orderlake.operators.sequence import sequence_context
 from orderlake.plans import ingest, marts, sqltext
 from orderlake.schemas import ORDER_KEY, ORDER_TIME_COLUMNS, PUBLISHED_ORDERS_SCHEMA
 
@@ -143,23 +144,25 @@ def order_version_history(raw_orders: DataFrame) -> DataFrame:
     """Each order's distinct exported versions in order, with validity intervals.
 
     Exact copies are collapsed first. Versions are ordered by exported_at, then
-    the other columns ascending with NULLs last; the window is partitioned by
-    order and holds that order's versions.
+    the other columns ascending with NULLs last (a NULL flag precedes each tie
+    column). Numbering and the next version's time come from
+    :func:`~orderlake.operators.sequence.sequence_context`, which spreads an
+    order with very many versions over several tasks.
     """
     versions = ingest.type_orders(raw_orders.where(F.col("order_id").isNotNull()).distinct())
-    tie_break = [F.col(c).asc_nulls_last() for c in ("customer_id", "order_status", *ORDER_TIME_COLUMNS)]
-    order = Window.partitionBy("order_id").orderBy(F.col("exported_at").asc_nulls_last(), *tie_break)
-    whole = Window.partitionBy("order_id")
-    numbered = versions.select(
+    ties = ("customer_id", "order_status", *ORDER_TIME_COLUMNS)
+    flagged = versions.select("*", *[F.col(c).isNull().alias(f"__null_{c}") for c in ties])
+    order = ["exported_at", *[x for c in ties for x in (f"__null_{c}", c)]]
+    ctx = sequence_context(flagged, "order_id", order, next_columns=["exported_at"])
+    return ctx.select(
         "order_id",
-        F.row_number().over(order).alias("version_no"),
+        F.col("position").cast("int").alias("version_no"),
         "order_status",
         *ORDER_TIME_COLUMNS,
         F.col("exported_at").alias("valid_from"),
-        F.lead("exported_at").over(order).alias("valid_to"),
-        F.count(F.lit(1)).over(whole).alias("__versions"),
+        F.col("next_exported_at").alias("valid_to"),
+        (F.col("position") == F.col("key_rows")).alias("is_current"),
     )
-    return numbered.withColumn("is_current", F.col("version_no") == F.col("__versions")).drop("__versions")
 
 
 # ---------------------------------------------------------------- plain-SQL statements

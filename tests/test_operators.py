@@ -66,3 +66,24 @@ def test_functions_on_odd_values(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
     assert row["d"] == 1.0 and row["l"] == 0 and row["m"] == dt.date(2017, 10, 1)
+
+
+def test_sequence_context_matches_windows(spark):
+    from orderlake.operators.sequence import sequence_context
+
+    # A hot key spanning several ranges, short keys, a NULL key and a NULL order value; made up for the test.
+    rows = [("hot", i, i * 10) for i in range(300)]
+    rows += [(f"k{j}", j % 4, j) for j in range(40)]
+    rows += [(None, 1, 1), (None, 2, 2), ("k1", None, -1), ("solo", 5, 5)]
+    df = spark.createDataFrame(rows, "k string, t int, v int")
+    w = Window.partitionBy("k").orderBy("t")
+    expected = df.select(
+        "*",
+        F.lag("v").over(w).alias("prev_v"),
+        F.lead("t").over(w).alias("next_t"),
+        F.row_number().over(w).cast("long").alias("position"),
+        F.count(F.lit(1)).over(Window.partitionBy("k")).alias("key_rows"),
+    )
+    for parts in (1, 5, 17):
+        got = sequence_context(df, "k", ["t"], prev_columns=["v"], next_columns=["t"], partitions=parts)
+        assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, expected.collect()), key=str), parts
