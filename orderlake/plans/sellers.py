@@ -198,3 +198,50 @@ FROM (
     WHERE i.shipping_limit_date IS NOT NULL AND o.order_delivered_carrier_date IS NOT NULL
 ) GROUP BY seller_id
 """)
+
+
+def seller_handover_delay_profile(items: DataFrame, orders: DataFrame) -> DataFrame:
+    """Per seller: how its hand-overs to the carrier compare with the lines' shipping deadlines.
+
+    A line counts when it has a deadline and its order a carrier hand-over
+    time; delay is hand-over minus deadline (negative when early). Reports the
+    lines checked, the share handed over on or before the deadline, and the
+    exact nearest-rank median and 90th percentile delay in hours. The
+    percentiles rank each seller's distinct delays, not its lines.
+    """
+    from orderlake.operators.quantiles import nearest_rank_percentiles
+
+    lines = lines_with_orders(items, orders, [CARRIER]).where(
+        F.col("shipping_limit_date").isNotNull() & F.col(CARRIER).isNotNull()
+    )
+    delays = lines.select("seller_id", seconds_between("shipping_limit_date", CARRIER).alias("delay"))
+    counts = delays.groupBy("seller_id").agg(
+        F.count(F.lit(1)).alias("checked_lines"), F.count_if(F.col("delay") <= 0).alias("__on_time")
+    )
+    pct = nearest_rank_percentiles(delays, ["seller_id"], "delay", {"__p50": 50, "__p90": 90}, "__n")
+    joined = counts.join(pct, counts["seller_id"].eqNullSafe(pct["seller_id"]), "inner").drop(pct["seller_id"])
+    return joined.select(
+        "seller_id",
+        "checked_lines",
+        rounded_ratio(F.col("__on_time") * 100, "checked_lines").alias("on_time_pct"),
+        rounded_ratio("__p50", F.lit(SECONDS_PER_HOUR)).alias("median_delay_hours"),
+        rounded_ratio("__p90", F.lit(SECONDS_PER_HOUR)).alias("p90_delay_hours"),
+    )
+
+
+SELLER_HANDOVER_DELAY_PROFILE_SQL = _S.with_published(f"""
+, d AS (
+    SELECT i.seller_id, {_S.secs('i.shipping_limit_date', 'o.order_delivered_carrier_date')} AS delay
+    FROM items i JOIN orders o ON o.order_id = i.order_id
+    WHERE i.shipping_limit_date IS NOT NULL AND o.order_delivered_carrier_date IS NOT NULL
+), r AS (
+    SELECT seller_id, delay, row_number() OVER (PARTITION BY seller_id ORDER BY delay) AS rn,
+           count(*) OVER (PARTITION BY seller_id) AS n
+    FROM d
+)
+SELECT seller_id, any_value(n) AS checked_lines,
+       {_S.ratio('100 * count(*) FILTER (WHERE delay <= 0)', 'any_value(n)')} AS on_time_pct,
+       {_S.ratio('min(CASE WHEN rn = (50 * n + 99) // 100 THEN delay END)', '3600')} AS median_delay_hours,
+       {_S.ratio('min(CASE WHEN rn = (90 * n + 99) // 100 THEN delay END)', '3600')} AS p90_delay_hours
+FROM r GROUP BY seller_id
+""")

@@ -31,6 +31,7 @@ CASES = [
     ("late_deliveries_by_weekday", jobs.late_deliveries_by_weekday_job, orders.LATE_DELIVERIES_BY_WEEKDAY_SQL),
     ("revenue_by_order_status", jobs.revenue_by_order_status_job, orders.REVENUE_BY_ORDER_STATUS_SQL),
     ("delivery_days_percentiles", jobs.delivery_days_percentiles_job, orders.DELIVERY_DAYS_PERCENTILES_SQL),
+    ("seller_handover_delay_profile", jobs.seller_handover_delay_profile_job, sellers.SELLER_HANDOVER_DELAY_PROFILE_SQL),
 ]
 
 
