@@ -143,7 +143,7 @@ def late_delivery_model(orders: DataFrame, items: DataFrame, model_path: str | N
     labelled = features.where(F.col(PURCHASED).isNotNull() & F.col(DELIVERED).isNotNull() & F.col(ESTIMATED).isNotNull())
     labelled = labelled.withColumn("label", (F.col(DELIVERED) > F.col(ESTIMATED)).cast("double"))
     train, test = labelled.where(~held_out()), labelled.where(held_out())
-    pipeline = Pipeline(stages=[_assembler(), GBTClassifier(maxIter=40, maxDepth=4, stepSize=0.1, seed=seed)])
+    pipeline = Pipeline(stages=[_assembler(), GBTClassifier(maxIter=20, maxDepth=4, stepSize=0.1, seed=seed)])
     model = pipeline.fit(train)
     auc = BinaryClassificationEvaluator(metricName="areaUnderROC").evaluate(model.transform(test))
     metrics = {"held_out_auc": float(auc), "training_orders": train.count(), "held_out_orders": test.count()}
@@ -166,7 +166,7 @@ def delivery_days_regression(orders: DataFrame, items: DataFrame, model_path: st
         "label", seconds_between(PURCHASED, DELIVERED).cast("double") / F.lit(SECONDS_PER_DAY)
     )
     train, test = labelled.where(~held_out()), labelled.where(held_out())
-    pipeline = Pipeline(stages=[_assembler(), GBTRegressor(maxIter=60, maxDepth=5, stepSize=0.1, seed=seed, lossType="absolute")])
+    pipeline = Pipeline(stages=[_assembler(), GBTRegressor(maxIter=40, maxDepth=5, stepSize=0.1, seed=seed, lossType="absolute")])
     model = pipeline.fit(train)
     mean_target = train.agg(F.avg("label")).first()[0]
     scored = model.transform(test)
