@@ -8,7 +8,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from helpers import assert_same_rows, spark_rows, sql_rows
+from helpers import assert_same_rows, spark_rows
 from orderlake import jobs
 from orderlake.__main__ import main
 from orderlake.plans import ingest, quality, refresh
