@@ -38,10 +38,17 @@ def file_stream(
     fmt: str = "parquet",
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Files landing under ``path`` read as a stream, with ``schema`` bound by column name."""
+    """Files landing under ``path`` read as a stream with ``schema``.
+
+    Parquet binds columns by name. CSV files must carry a header naming the
+    schema's columns in order.
+    """
     reader = spark.readStream.schema(schema).format(fmt)
     if fmt == "csv":
-        reader = reader.option("header", True)
+        # CSV binds the schema by position; checking the header against the
+        # schema's names makes a reordered or renamed file fail instead of
+        # silently swapping columns.
+        reader = reader.option("header", True).option("enforceSchema", False)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     return reader.load(path)

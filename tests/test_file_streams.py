@@ -57,3 +57,24 @@ def test_restarts_and_out_of_order_files(spark, tiny_root):
     assert_same_rows(
         spark_rows(file_streams.seller_revenue_table(spark, base + "/sellers_log")), sql_rows(tiny_root, SELLER_SQL), "sellers"
     )
+
+
+def test_csv_extracts_must_name_the_columns(spark):
+    base = tempfile.mkdtemp(prefix="csv-stream-")
+    header = (
+        "order_id,customer_id,order_status,order_purchase_timestamp,order_approved_at,"
+        "order_delivered_carrier_date,order_delivered_customer_date,order_estimated_delivery_date,exported_at"
+    )
+    good, bad = os.path.join(base, "good"), os.path.join(base, "bad")
+    os.makedirs(good)
+    os.makedirs(bad)
+    # Made-up export rows; the second file swaps the first two columns.
+    with open(os.path.join(good, "a.csv"), "w") as f:
+        f.write(header + "\no1,c1,delivered,2024-01-01 00:00:00,,,,,2024-01-02 00:00:00\n")
+    with open(os.path.join(bad, "b.csv"), "w") as f:
+        f.write("customer_id,order_id," + header.split(",", 2)[2] + "\nc1,o1,delivered,2024-01-01 00:00:00,,,,,2024-01-02 00:00:00\n")
+    file_streams.start_order_extract_ingest(spark, good, base + "/log", base + "/ck", fmt="csv")
+    rows = file_streams.ingested_orders(spark, base + "/log").collect()
+    assert [(r["order_id"], r["customer_id"]) for r in rows] == [("o1", "c1")]
+    with pytest.raises(Exception):
+        file_streams.start_order_extract_ingest(spark, bad, base + "/log2", base + "/ck2", fmt="csv")
