@@ -275,6 +275,10 @@ def top_products_by_orders_job(spark: SparkSession, root: str, k: int = 20) -> D
     return products.top_products_by_orders(staged_items(spark, root), k)
 
 
+def seller_monthly_delivery_performance_job(spark: SparkSession, root: str) -> DataFrame:
+    return sellers.seller_monthly_delivery_performance(staged_items(spark, root), staged_orders(spark, root))
+
+
 def seller_handover_delay_profile_job(spark: SparkSession, root: str) -> DataFrame:
     return sellers.seller_handover_delay_profile(staged_items(spark, root), staged_orders(spark, root))
 

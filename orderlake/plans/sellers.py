@@ -161,6 +161,33 @@ def seller_handover_delay_profile(items: DataFrame, orders: DataFrame) -> DataFr
     )
 
 
+def seller_monthly_delivery_performance(items: DataFrame, orders: DataFrame) -> DataFrame:
+    """Per seller and purchase month: matched orders, delivered and late orders, late rate and mean days.
+
+    The same measures as :func:`seller_delivery_performance`, split by the
+    month of purchase; orders without a purchase time form the NULL month.
+    Each order counts once per seller however many lines it has.
+    """
+    pairs = items.where(F.col("order_id").isNotNull()).select("seller_id", "order_id").distinct()
+    matched = lines_with_orders(pairs, orders, [PURCHASED, DELIVERED, ESTIMATED])
+    delivered = F.col(PURCHASED).isNotNull() & F.col(DELIVERED).isNotNull()
+    per_month = matched.groupBy("seller_id", month_start(PURCHASED).alias("purchase_month")).agg(
+        F.count(F.lit(1)).alias("order_count"),
+        F.count_if(delivered).alias("delivered_order_count"),
+        F.count_if(delivered & (F.col(DELIVERED) > F.col(ESTIMATED))).alias("late_order_count"),
+        F.sum(F.when(delivered, seconds_between(PURCHASED, DELIVERED))).alias("__seconds"),
+    )
+    return per_month.select(
+        "seller_id",
+        "purchase_month",
+        "order_count",
+        "delivered_order_count",
+        "late_order_count",
+        rounded_ratio(F.col("late_order_count") * 100, "delivered_order_count").alias("late_rate_pct"),
+        rounded_ratio("__seconds", F.col("delivered_order_count") * SECONDS_PER_DAY).alias("avg_delivery_days"),
+    )
+
+
 # ---------------------------------------------------------------- plain-SQL statements
 
 _S = sqltext
@@ -245,3 +272,18 @@ SELECT seller_id, any_value(n) AS checked_lines,
        {_S.ratio('min(CASE WHEN rn = (90 * n + 99) // 100 THEN delay END)', '3600')} AS p90_delay_hours
 FROM r GROUP BY seller_id
 """)
+
+SELLER_MONTHLY_DELIVERY_PERFORMANCE_SQL = _S.with_published(f"""
+SELECT seller_id, purchase_month, order_count, delivered_order_count, late_order_count,
+       {_S.ratio('100 * late_order_count', 'delivered_order_count')} AS late_rate_pct,
+       {_S.ratio('secs', 'delivered_order_count * 86400')} AS avg_delivery_days
+FROM (
+    SELECT p.seller_id, {_S.month('o.order_purchase_timestamp')} AS purchase_month, count(*) AS order_count,
+           count(*) FILTER (WHERE {_D}) AS delivered_order_count,
+           count(*) FILTER (WHERE {_D} AND o.order_delivered_customer_date > o.order_estimated_delivery_date) AS late_order_count,
+           sum(CASE WHEN {_D} THEN {_S.secs('o.order_purchase_timestamp', 'o.order_delivered_customer_date')} END) AS secs
+    FROM (SELECT DISTINCT seller_id, order_id FROM items WHERE order_id IS NOT NULL) p
+    JOIN orders o ON o.order_id = p.order_id
+    GROUP BY 1, 2
+)
+""")

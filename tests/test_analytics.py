@@ -32,6 +32,11 @@ CASES = [
     ("revenue_by_order_status", jobs.revenue_by_order_status_job, orders.REVENUE_BY_ORDER_STATUS_SQL),
     ("delivery_days_percentiles", jobs.delivery_days_percentiles_job, orders.DELIVERY_DAYS_PERCENTILES_SQL),
     ("seller_handover_delay_profile", jobs.seller_handover_delay_profile_job, sellers.SELLER_HANDOVER_DELAY_PROFILE_SQL),
+    (
+        "seller_monthly_delivery_performance",
+        jobs.seller_monthly_delivery_performance_job,
+        sellers.SELLER_MONTHLY_DELIVERY_PERFORMANCE_SQL,
+    ),
 ]
 
 
