@@ -33,6 +33,8 @@ def main(argv: list[str] | None = None) -> int:
     r.add_argument("--expect-orders", type=int, required=True)
     r.add_argument("--expect-items", type=int, required=True)
     r.add_argument("--format", default="parquet", choices=["parquet", "csv"])
+    r.add_argument("--buckets", type=int, default=None, help="also publish both tables bucketed by order_id")
+    r.add_argument("--table-prefix", default="", help="catalog name prefix for bucketed tables")
 
     j = sub.add_parser("job", help="run one job over a folder of raw tables")
     j.add_argument("name", choices=_job_names())
@@ -44,7 +46,16 @@ def main(argv: list[str] | None = None) -> int:
     if args.command == "refresh":
         expected = {"orders": args.expect_orders, "order_items": args.expect_items}
         try:
-            report = refresh.daily_refresh(spark, args.orders, args.items, args.target, expected, args.format)
+            report = refresh.daily_refresh(
+                spark,
+                args.orders,
+                args.items,
+                args.target,
+                expected,
+                args.format,
+                buckets=args.buckets,
+                table_prefix=args.table_prefix,
+            )
         except quality.RowCountGateFailed as failed:
             failed.report.show(truncate=False)
             print(f"refresh stopped: {failed}", file=sys.stderr)

@@ -19,7 +19,7 @@ from orderlake.operators.dedup import SortKey, keep_first_per_key
 from orderlake.plans import sqltext
 from orderlake.schemas import ITEM_KEY, ORDER_KEY, ORDER_TIME_COLUMNS
 from orderlake.sources.raw import read_raw_items, read_raw_orders
-from orderlake.sources.tables import count_stored, write_table
+from orderlake.sources.tables import Bucketing, count_stored, write_table
 
 
 def type_orders(raw: DataFrame) -> DataFrame:
@@ -69,7 +69,9 @@ def publish_order_items(raw: DataFrame) -> DataFrame:
     return keep_first_per_key(type_items(raw), ITEM_KEY, ITEM_SURVIVOR)
 
 
-def ingest_orders(spark: SparkSession, source: str, target: str, fmt: str = "parquet") -> int:
+def ingest_orders(
+    spark: SparkSession, source: str, target: str, fmt: str = "parquet", bucketing: Bucketing | None = None
+) -> int:
     """Read the order export, publish it to ``target`` in full and return the rows written.
 
     The count is observed while writing, so the export is read once.
@@ -78,13 +80,15 @@ def ingest_orders(spark: SparkSession, source: str, target: str, fmt: str = "par
 
     seen = Observation("ingest_orders")
     published = publish_orders(read_raw_orders(spark, source, fmt)).observe(seen, F.count(F.lit(1)).alias("rows"))
-    write_table(published, target)
+    write_table(published, target, bucketing=bucketing)
     return int(seen.get["rows"])
 
 
-def ingest_order_items(spark: SparkSession, source: str, target: str, fmt: str = "parquet") -> int:
+def ingest_order_items(
+    spark: SparkSession, source: str, target: str, fmt: str = "parquet", bucketing: Bucketing | None = None
+) -> int:
     """Read the order-line export, publish it to ``target`` in full and count what was stored."""
-    write_table(publish_order_items(read_raw_items(spark, source, fmt)), target)
+    write_table(publish_order_items(read_raw_items(spark, source, fmt)), target, bucketing=bucketing)
     return count_stored(spark, target)
 
 

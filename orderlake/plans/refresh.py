@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlake.plans import ingest, marts, quality, staging
-from orderlake.sources.tables import materialize
+from orderlake.sources.tables import Bucketing, materialize, read_table
 
 
 @dataclass(frozen=True)
@@ -64,21 +64,32 @@ def daily_refresh(
     expected_counts: Mapping[str, int],
     fmt: str = "parquet",
     fail_on_error: bool = True,
+    buckets: int | None = None,
+    table_prefix: str = "",
 ) -> DataFrame:
     """Run the whole refresh and return the stored quality report.
 
+    With ``buckets``, both published tables are also catalog tables
+    (``<table_prefix>orders`` and ``<table_prefix>order_items``) bucketed by
+    ``order_id`` into the same number of buckets, so joins of lines to orders,
+    such as the orphan-line check, run without a shuffle.
+
     Raises :class:`~orderlake.plans.quality.RowCountGateFailed` before any mart
     is touched when a count differs, and
     :class:`~orderlake.plans.quality.QualityGateFailed` after writing the
     report when an error check failed (unless ``fail_on_error`` is false).
     """
     layout = RefreshLayout(target)
-    ingest.ingest_orders(spark, orders_source, layout.orders, fmt)
-    ingest.ingest_order_items(spark, items_source, layout.order_items, fmt)
+    orders_buckets = items_buckets = None
+    if buckets:
+        orders_buckets = Bucketing(f"{table_prefix}orders", "order_id", buckets)
+        items_buckets = Bucketing(f"{table_prefix}order_items", "order_id", buckets)
+    ingest.ingest_orders(spark, orders_source, layout.orders, fmt, orders_buckets)
+    ingest.ingest_order_items(spark, items_source, layout.order_items, fmt, items_buckets)
     verify_row_counts(spark, expected_counts, layout)
 
     orders, items = staging.register_staging_views(
-        spark, spark.read.parquet(layout.orders), spark.read.parquet(layout.order_items)
+        spark, read_table(spark, layout.orders, orders_buckets), read_table(spark, layout.order_items, items_buckets)
     )
     staged = {"orders": orders, "order_items": items}
     built = {}

@@ -3,25 +3,51 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+@dataclass(frozen=True)
+class Bucketing:
+    """Store a table in the catalog as ``table``, hash-bucketed and sorted by ``column``.
+
+    Two tables bucketed on their join key with the same number of buckets
+    join without a shuffle, and grouping on the key needs none either.
+    """
+
+    table: str
+    column: str
+    buckets: int
+
+
+def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), bucketing: Bucketing | None = None) -> None:
     """Replace the table at ``path`` with the rows of ``df``.
 
-    Writing is deterministic for deterministic input, so a run that stopped
-    half-way is repaired by running it again.
+    With ``bucketing`` the files at ``path`` are registered as a catalog table
+    with one file per bucket. Writing is deterministic for deterministic
+    input, so a run that stopped half-way is repaired by running it again.
     """
+    if bucketing is not None:
+        (
+            df.repartition(bucketing.buckets, bucketing.column)
+            .write.mode("overwrite")
+            .bucketBy(bucketing.buckets, bucketing.column)
+            .sortBy(bucketing.column)
+            .option("path", path)
+            .saveAsTable(bucketing.table)
+        )
+        return
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
 
 
-def read_table(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
+def read_table(spark: SparkSession, path: str, bucketing: Bucketing | None = None) -> DataFrame:
+    """A stored table; a bucketed one is read through the catalog so its buckets are known."""
+    return spark.table(bucketing.table) if bucketing is not None else spark.read.parquet(path)
 
 
 def count_stored(spark: SparkSession, path: str) -> int:
