@@ -79,7 +79,10 @@ def start_seller_revenue(
     order_item_id), so a conflicting line landing later can replace an
     earlier one. Each micro-batch logs the changed lines, then recomputes only
     the sellers they touch: the sellers of the new lines and the sellers
-    those lines held before. A seller left without lines is logged as removed.
+    those lines held before. Both lookups first narrow the line log with
+    semi-joins (to the changed keys, then to keys that ever carried a touched
+    seller) before taking latest versions. A seller left without lines is
+    logged as removed.
     """
     raw = file_stream(spark, source, RAW_ITEMS_SCHEMA, fmt, opts.get("max_files_per_trigger"))
     current = keep_first_per_key(ingest.type_items(raw), ITEM_KEY, ingest.ITEM_SURVIVOR)
@@ -89,15 +92,17 @@ def start_seller_revenue(
         session = changed.sparkSession
         log_batch(changed, lines_log, batch_id)
         log = read_log(session, lines_log, PUBLISHED_ITEMS_SCHEMA)
-        before = latest_per_key(log.where(F.col(BATCH_COLUMN) < batch_id), key)
-        after = latest_per_key(log.where(F.col(BATCH_COLUMN) <= batch_id), key)
-        keys = changed.select(*key)
-        touched = (
-            changed.select("seller_id")
-            .unionByName(before.join(keys, [before[k].eqNullSafe(keys[k]) for k in key], "left_semi").select("seller_id"))
-            .distinct()
-        )
-        lines = after.join(touched, after["seller_id"].eqNullSafe(touched["seller_id"]), "left_semi")
+        keys = changed.select(*key).distinct()
+        same_key = [log[k].eqNullSafe(keys[k]) for k in key]
+        # Sellers that the changed lines held before this batch: only those keys' history is read.
+        earlier = log.where(F.col(BATCH_COLUMN) < batch_id).join(keys, same_key, "left_semi")
+        touched = changed.select("seller_id").unionByName(latest_per_key(earlier, key).select("seller_id")).distinct()
+        # Current lines of the touched sellers: keys that ever carried one of them, at their latest version.
+        upto = log.where(F.col(BATCH_COLUMN) <= batch_id)
+        candidates = upto.join(touched, upto["seller_id"].eqNullSafe(touched["seller_id"]), "left_semi").select(*key).distinct()
+        history = upto.join(candidates, [upto[k].eqNullSafe(candidates[k]) for k in key], "left_semi")
+        current_lines = latest_per_key(history, key)
+        lines = current_lines.join(touched, current_lines["seller_id"].eqNullSafe(touched["seller_id"]), "left_semi")
         rows = _seller_rows(lines).withColumn("removed", F.lit(False))
         gone = touched.join(rows, touched["seller_id"].eqNullSafe(rows["seller_id"]), "left_anti").select(
             "seller_id",
