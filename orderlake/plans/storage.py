@@ -96,6 +96,17 @@ def refresh_month(spark: SparkSession, orders: DataFrame, table: str, month: dt.
 
 
 BATCH_DATE = "batch_date"
+LOG_SCHEMA = T.StructType([*PUBLISHED_ORDERS_SCHEMA.fields, T.StructField(BATCH_DATE, T.DateType())])
+
+
+def read_upsert_log(spark: SparkSession, log_path: str) -> DataFrame:
+    """The merged batches with their batch date; a log with no batch yet reads as no rows."""
+    from pyspark.errors import AnalysisException
+
+    try:
+        return spark.read.schema(LOG_SCHEMA).parquet(log_path)
+    except AnalysisException:
+        return spark.createDataFrame([], LOG_SCHEMA)
 
 
 def merge_export_batches(spark: SparkSession, raw_orders: DataFrame, log_path: str, only_new: bool = True) -> list[dt.date]:
@@ -110,10 +121,7 @@ def merge_export_batches(spark: SparkSession, raw_orders: DataFrame, log_path: s
     typed = ingest.type_orders(raw_orders).withColumn(BATCH_DATE, F.to_date("exported_at"))
     done: set[dt.date] = set()
     if only_new:
-        try:
-            done = {r[0] for r in spark.read.parquet(log_path).select(BATCH_DATE).distinct().collect()}
-        except Exception:
-            done = set()
+        done = {r[0] for r in read_upsert_log(spark, log_path).select(BATCH_DATE).distinct().collect()}
     pending = typed.where(~F.col(BATCH_DATE).isin(list(done))) if done else typed
     per_batch = keep_first_per_key(pending, [*ORDER_KEY, BATCH_DATE], ingest.ORDER_SURVIVOR)
     (
@@ -123,7 +131,7 @@ def merge_export_batches(spark: SparkSession, raw_orders: DataFrame, log_path: s
         .partitionBy(BATCH_DATE)
         .parquet(log_path)
     )
-    merged = {r[0] for r in spark.read.parquet(log_path).select(BATCH_DATE).distinct().collect()}
+    merged = {r[0] for r in read_upsert_log(spark, log_path).select(BATCH_DATE).distinct().collect()}
     return sorted(merged - done)
 
 
@@ -133,8 +141,8 @@ def current_orders(spark: SparkSession, log_path: str) -> DataFrame:
     The survivor order (latest export first, then the smallest row) is a total
     order, so merging batches in any order, or twice, gives the same table.
     """
-    log = spark.read.parquet(log_path).drop(BATCH_DATE)
-    return keep_first_per_key(log.select(*PUBLISHED_ORDERS_SCHEMA.fieldNames()), ORDER_KEY, ingest.ORDER_SURVIVOR)
+    log = read_upsert_log(spark, log_path).select(*PUBLISHED_ORDERS_SCHEMA.fieldNames())
+    return keep_first_per_key(log, ORDER_KEY, ingest.ORDER_SURVIVOR)
 
 
 # ---------------------------------------------------------------- version history
