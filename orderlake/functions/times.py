@@ -34,6 +34,16 @@ def parse_timestamp_text(c: str | Column) -> Column:
     return F.when(c.rlike(_TIMESTAMP_TEXT_PATTERN), c.try_cast("timestamp_ntz"))
 
 
+def ntz_literal(value) -> Column:
+    """A zone-free timestamp literal from a date or naive datetime, unaffected by any time zone.
+
+    Passing a Python datetime to ``lit`` would route it through the local and
+    session zones; its text form cast to ``timestamp_ntz`` does not.
+    """
+    text = value.isoformat(sep=" ") if hasattr(value, "hour") else f"{value.isoformat()} 00:00:00"
+    return F.lit(text).cast("timestamp_ntz")
+
+
 def month_start(c: str | Column) -> Column:
     """First day of the month of a timestamp, as a date."""
     return F.trunc(_col(c).cast("date"), "month")
@@ -75,6 +85,7 @@ __all__ = [
     "TIMESTAMP_TEXT_FORMAT",
     "parse_timestamp_text",
     "month_start",
+    "ntz_literal",
     "seconds_between",
     "days_between",
     "late_flag",

@@ -13,6 +13,7 @@ from orderlake.functions.times import (
     iso_weekday,
     late_flag,
     month_start,
+    ntz_literal,
     seconds_between,
 )
 from orderlake.operators.calendar import full_calendar, trailing_sum
@@ -205,7 +206,7 @@ def open_order_backlog(orders: DataFrame, as_of=None) -> DataFrame:
     """
     if as_of is None:
         as_of = orders.agg(F.max("exported_at")).first()[0]
-    cutoff = F.lit(as_of).cast("timestamp_ntz")
+    cutoff = ntz_literal(as_of) if as_of is not None else F.lit(None).cast("timestamp_ntz")
     open_ = orders.where(
         F.col(PURCHASED).isNotNull()
         & (F.col(PURCHASED) <= cutoff)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from orderlake.functions.times import month_start
+from orderlake.functions.times import month_start, ntz_literal
 from orderlake.operators.dedup import keep_first_per_key
 from orderlake.operators.sequence import sequence_context
 from orderlake.plans import ingest, marts, sqltext
@@ -79,8 +79,7 @@ def refresh_month(spark: SparkSession, orders: DataFrame, table: str, month: dt.
     first = dt.date(month.year, month.month, 1)
     following = dt.date(first.year + first.month // 12, first.month % 12 + 1, 1)
     in_month = orders.where(
-        (F.col(PURCHASED) >= F.lit(dt.datetime.combine(first, dt.time())).cast("timestamp_ntz"))
-        & (F.col(PURCHASED) < F.lit(dt.datetime.combine(following, dt.time())).cast("timestamp_ntz"))
+        (F.col(PURCHASED) >= ntz_literal(first)) & (F.col(PURCHASED) < ntz_literal(following))
     )
     view = f"__month_refresh_{abs(hash((table, first))) % 10**9}"
     marts.delivery_performance(in_month).select(*MART_COLUMNS).createOrReplaceTempView(view)

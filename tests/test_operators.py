@@ -87,3 +87,23 @@ def test_sequence_context_matches_windows(spark):
     for parts in (1, 5, 17):
         got = sequence_context(df, "k", ["t"], prev_columns=["v"], next_columns=["t"], partitions=parts)
         assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, expected.collect()), key=str), parts
+
+
+def test_cutoffs_do_not_move_with_the_session_zone(spark, tiny_root):
+    import datetime as dt
+
+    from orderlake import jobs
+    from orderlake.functions.times import ntz_literal
+    from orderlake.plans import orders
+
+    staged = jobs.published_orders(spark, tiny_root)
+    baseline = sorted(map(tuple, orders.open_order_backlog(staged).collect()), key=str)
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Kathmandu")
+        shifted = sorted(map(tuple, orders.open_order_backlog(staged).collect()), key=str)
+        literal = spark.range(1).select(ntz_literal(dt.datetime(2024, 3, 10, 2, 30)).alias("t")).first()["t"]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    assert shifted == baseline
+    assert literal == dt.datetime(2024, 3, 10, 2, 30)
