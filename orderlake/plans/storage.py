@@ -134,14 +134,43 @@ def merge_export_batches(spark: SparkSession, raw_orders: DataFrame, log_path: s
     return sorted(merged - done)
 
 
-def current_orders(spark: SparkSession, log_path: str) -> DataFrame:
+def current_orders(spark: SparkSession, log_path: str, snapshot_path: str | None = None) -> DataFrame:
     """The upserted orders table: per order, the survivor over every merged batch.
 
     The survivor order (latest export first, then the smallest row) is a total
     order, so merging batches in any order, or twice, gives the same table.
+    With a snapshot from :func:`compact_upsert_log`, only batches the snapshot
+    does not cover are read from the log.
     """
-    log = read_upsert_log(spark, log_path).select(*PUBLISHED_ORDERS_SCHEMA.fieldNames())
-    return keep_first_per_key(log, ORDER_KEY, ingest.ORDER_SURVIVOR)
+    log = read_upsert_log(spark, log_path)
+    if snapshot_path is not None:
+        covered = spark.read.parquet(f"{snapshot_path}/batches")
+        pending = log.join(covered, BATCH_DATE, "left_anti")
+        rows = spark.read.schema(PUBLISHED_ORDERS_SCHEMA).parquet(f"{snapshot_path}/orders").unionByName(
+            pending.select(*PUBLISHED_ORDERS_SCHEMA.fieldNames())
+        )
+    else:
+        rows = log.select(*PUBLISHED_ORDERS_SCHEMA.fieldNames())
+    return keep_first_per_key(rows, ORDER_KEY, ingest.ORDER_SURVIVOR)
+
+
+def compact_upsert_log(spark: SparkSession, log_path: str, snapshot_path: str, previous: str | None = None) -> int:
+    """Store the current orders as a snapshot at ``snapshot_path`` with the batch dates it covers.
+
+    Readers then merge only newer batches onto the snapshot. Nothing is
+    removed: the log keeps every batch, and a batch merged after the snapshot,
+    whatever its date, is not in the covered list and is still read. Building
+    on a ``previous`` snapshot reads only the batches it does not cover.
+    Returns the number of batches covered.
+    """
+    if previous is not None and previous.rstrip("/") == snapshot_path.rstrip("/"):
+        raise ValueError("write the new snapshot to a new folder; the previous one is read while writing")
+    log = read_upsert_log(spark, log_path)
+    batches = log.select(BATCH_DATE).distinct()
+    write_orders = current_orders(spark, log_path, previous)
+    write_orders.write.mode("overwrite").parquet(f"{snapshot_path}/orders")
+    batches.write.mode("overwrite").parquet(f"{snapshot_path}/batches")
+    return spark.read.parquet(f"{snapshot_path}/batches").count()
 
 
 # ---------------------------------------------------------------- version history

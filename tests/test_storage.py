@@ -88,3 +88,19 @@ def test_range_reads_cover_every_row_once(spark, tiny_root):
     got = jdbc.read_table_in_ranges(spark, url, "orders", props, "order_purchase_timestamp", 5, narrow)
     assert_same_rows(spark_rows(got), expected, "bounds narrower than the data")
     assert jdbc.remote_counts(spark, url, [], props).count() == 0
+
+
+def test_compacted_log_reads_the_same(spark, tiny_root):
+    raw = jobs.raw_orders(spark, tiny_root)
+    dates = sorted(r[0] for r in raw.select(F.to_date("exported_at")).distinct().collect())
+    base = tempfile.mkdtemp(prefix="compact-")
+    log = base + "/log"
+    # Merge the later half, compact, then merge the earlier half: the late-merged older batches still count.
+    storage.merge_export_batches(spark, raw.where(F.to_date("exported_at") >= dates[len(dates) // 2]), log)
+    covered = storage.compact_upsert_log(spark, log, base + "/snap1")
+    assert covered == len(dates) - len(dates) // 2
+    storage.merge_export_batches(spark, raw, log)
+    expected = sql_rows(tiny_root, ingest.PUBLISHED_ORDERS_SQL)
+    assert_same_rows(spark_rows(storage.current_orders(spark, log, base + "/snap1")), expected)
+    storage.compact_upsert_log(spark, log, base + "/snap2", previous=base + "/snap1")
+    assert_same_rows(spark_rows(storage.current_orders(spark, log, base + "/snap2")), expected)
