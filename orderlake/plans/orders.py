@@ -264,7 +264,7 @@ def approx_delivery_days_quantiles(orders: DataFrame, accuracy: int = 1000) -> D
     )
 
 
-def approx_distinct_customers_by_month(orders: DataFrame, lg_config_k: int = 12) -> DataFrame:
+def approx_distinct_customers_by_month(orders: DataFrame, lg_config_k: int = 14) -> DataFrame:
     """Per purchase month: exact orders and a HyperLogLog estimate of distinct customers."""
     return orders.groupBy(month_start(PURCHASED).alias("purchase_month")).agg(
         F.count(F.lit(1)).alias("order_count"),

@@ -119,12 +119,12 @@ def shipping_limit_breaches(items: DataFrame, orders: DataFrame) -> DataFrame:
     )
 
 
-def approx_seller_order_counts(items: DataFrame, lg_config_k: int = 12) -> DataFrame:
+def approx_seller_order_counts(items: DataFrame, lg_config_k: int = 14) -> DataFrame:
     """Per seller: exact revenue and a sketch estimate of distinct orders.
 
     The HyperLogLog sketch has a fixed size per seller and merges map-side, so
     a seller with a large share of all lines costs no more memory than any
-    other. At lg_config_k 12 the relative standard error is about 1.6%, and
+    other. At lg_config_k 14 the relative standard error is about 0.8%, and
     small counts are exact.
     """
     return items.groupBy("seller_id").agg(
