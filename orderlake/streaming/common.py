@@ -103,3 +103,46 @@ def open_state(spark: SparkSession, checkpoint: str, key_field: str) -> DataFram
         if key_field in state.schema["key"].dataType.fieldNames():
             return state
     return None
+
+
+def compact_log(
+    spark: SparkSession,
+    log_path: str,
+    key: Sequence[str],
+    snapshot_path: str,
+    through: int | None = None,
+    previous: str | None = None,
+) -> int:
+    """Store the latest row per key over batches up to ``through`` as a snapshot; return ``through``.
+
+    Micro-batch ids only grow, so a reader needs the snapshot plus the batches
+    after ``through`` (:func:`current_rows`). Nothing is removed from the log.
+    Compact only committed batches: by default all batches but the newest,
+    which a running stream may still be writing. Building on a ``previous``
+    snapshot reads only the batches after it.
+    """
+    if previous is not None and previous.rstrip("/") == snapshot_path.rstrip("/"):
+        raise ValueError("write the new snapshot to a new folder; the previous one is read while writing")
+    log = read_log(spark, log_path)
+    if through is None:
+        newest = log.agg(F.max(BATCH_COLUMN)).first()[0]
+        through = -1 if newest is None else newest - 1
+    rows = current_rows(spark, log_path, key, previous, upto=through)
+    rows.withColumn(BATCH_COLUMN, F.lit(int(through))).write.mode("overwrite").parquet(snapshot_path)
+    return int(through)
+
+
+def current_rows(
+    spark: SparkSession, log_path: str, key: Sequence[str], snapshot_path: str | None = None, upto: int | None = None
+) -> DataFrame:
+    """Latest row per key from an optional snapshot and the log batches after it (up to ``upto``)."""
+    log = read_log(spark, log_path)
+    if snapshot_path is not None:
+        snapshot = spark.read.parquet(snapshot_path)
+        through = snapshot.agg(F.max(BATCH_COLUMN)).first()[0]
+        if through is not None:
+            log = log.where(F.col(BATCH_COLUMN) > through)
+        log = snapshot.unionByName(log)
+    if upto is not None:
+        log = log.where(F.col(BATCH_COLUMN) <= upto)
+    return latest_per_key(log, key)

@@ -18,6 +18,7 @@ from orderlake.plans.feed import lag_seconds
 from orderlake.schemas import FEED_SCHEMA
 from orderlake.streaming.common import (
     BATCH_COLUMN,
+    current_rows,
     file_stream,
     latest_per_key,
     log_writer,
@@ -195,8 +196,9 @@ def start_latest_status(spark: SparkSession, source: str, log_path: str, checkpo
     return start(writer, checkpoint, once)
 
 
-def latest_status_table(spark: SparkSession, log_path: str) -> DataFrame:
-    return latest_per_key(read_log(spark, log_path), ["order_id"]).select(*LATEST_COLUMNS)
+def latest_status_table(spark: SparkSession, log_path: str, snapshot_path: str | None = None) -> DataFrame:
+    """Each order's current status; with a snapshot from ``compact_log`` only later batches are read."""
+    return current_rows(spark, log_path, ["order_id"], snapshot_path).select(*LATEST_COLUMNS)
 
 
 __all__ = [

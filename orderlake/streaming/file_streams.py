@@ -17,7 +17,16 @@ from orderlake.functions.numbers import money_cents, rounded_ratio
 from orderlake.operators.dedup import keep_first_per_key
 from orderlake.plans import ingest
 from orderlake.schemas import ITEM_KEY, ORDER_KEY, PUBLISHED_ITEMS_SCHEMA, PUBLISHED_ORDERS_SCHEMA, RAW_ITEMS_SCHEMA, RAW_ORDERS_SCHEMA
-from orderlake.streaming.common import BATCH_COLUMN, file_stream, latest_per_key, log_batch, log_writer, read_log, start
+from orderlake.streaming.common import (
+    BATCH_COLUMN,
+    current_rows,
+    file_stream,
+    latest_per_key,
+    log_batch,
+    log_writer,
+    read_log,
+    start,
+)
 
 
 # ---------------------------------------------------------------- order extracts
@@ -37,8 +46,14 @@ def start_order_extract_ingest(
     return start(writer, checkpoint, once)
 
 
-def ingested_orders(spark: SparkSession, log_path: str) -> DataFrame:
-    """The orders table maintained by :func:`start_order_extract_ingest`."""
+def ingested_orders(spark: SparkSession, log_path: str, snapshot_path: str | None = None) -> DataFrame:
+    """The orders table maintained by :func:`start_order_extract_ingest`.
+
+    With a snapshot from :func:`~orderlake.streaming.common.compact_log`, only
+    the batches after it are read from the log.
+    """
+    if snapshot_path is not None:
+        return current_rows(spark, log_path, list(ORDER_KEY), snapshot_path).select(*PUBLISHED_ORDERS_SCHEMA.fieldNames())
     return latest_per_key(read_log(spark, log_path, PUBLISHED_ORDERS_SCHEMA), list(ORDER_KEY)).select(
         *PUBLISHED_ORDERS_SCHEMA.fieldNames()
     )

@@ -12,6 +12,7 @@ from helpers import assert_matches_sql, assert_same_rows, spark_rows, sql_rows
 from orderlake import jobs
 from orderlake.plans import feed as feeds
 from orderlake.streaming import feed_streams
+from orderlake.streaming.common import compact_log
 
 CASES = [
     ("status_transition_counts", jobs.status_transition_counts_job, feeds.STATUS_TRANSITION_COUNTS_SQL),
@@ -69,6 +70,9 @@ def test_restart_neither_loses_nor_repeats(spark, small_root):
     hourly_target, hourly_ck = os.path.join(base, "hourly"), os.path.join(base, "hourly_ck")
     alerts_target, alerts_ck = os.path.join(base, "alerts"), os.path.join(base, "alerts_ck")
     for i in range(4):
+        if i == 2:
+            # Compact the latest-status log written so far; later runs add batches after the snapshot.
+            compact_log(spark, latest_log, ["order_id"], os.path.join(base, "latest_snapshot"))
         land(i)
         # Each run is a restart from the saved progress of the previous one.
         feed_streams.start_event_dedup(spark, source, dedup_target, dedup_ck)
@@ -79,6 +83,11 @@ def test_restart_neither_loses_nor_repeats(spark, small_root):
     assert_same_rows(
         spark_rows(feed_streams.latest_status_table(spark, latest_log)), sql_rows(small_root, feeds.LATEST_STATUS_SQL), "latest"
     )
+    assert_same_rows(
+        spark_rows(feed_streams.latest_status_table(spark, latest_log, os.path.join(base, "latest_snapshot"))),
+        sql_rows(small_root, feeds.LATEST_STATUS_SQL),
+        "latest through the snapshot",
+    )
     assert_same_rows(
         spark_rows(feed_streams.hourly_status_counts(spark, hourly_target, hourly_ck)), sql_rows(small_root, HOURLY_SQL), "hourly"
     )

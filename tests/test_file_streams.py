@@ -12,6 +12,7 @@ from helpers import assert_matches_sql, assert_same_rows, spark_rows, sql_rows
 from orderlake import jobs
 from orderlake.plans import ingest, marts
 from orderlake.streaming import file_streams
+from orderlake.streaming.common import compact_log
 
 SELLER_SQL = marts.SELLER_REVENUE_SQL
 
@@ -41,7 +42,10 @@ def test_restarts_and_out_of_order_files(spark, tiny_root):
     orders_in, items_in = os.path.join(base, "orders_in"), os.path.join(base, "items_in")
     os.makedirs(orders_in)
     os.makedirs(items_in)
-    for i in (2, 0, 1):
+    for step, i in enumerate((2, 0, 1)):
+        if step == 2:
+            # Compact what the first two runs logged; the next run adds batches after the snapshot.
+            compact_log(spark, base + "/orders_log", ["order_id"], base + "/orders_snapshot", through=None)
         os.rename(staged_orders[i], os.path.join(orders_in, os.path.basename(staged_orders[i])))
         os.rename(staged_items[i], os.path.join(items_in, os.path.basename(staged_items[i])))
         # Each run restarts from the progress saved by the previous one.
@@ -57,6 +61,11 @@ def test_restarts_and_out_of_order_files(spark, tiny_root):
     assert_same_rows(
         spark_rows(file_streams.seller_revenue_table(spark, base + "/sellers_log")), sql_rows(tiny_root, SELLER_SQL), "sellers"
     )
+    assert_same_rows(
+        spark_rows(file_streams.ingested_orders(spark, base + "/orders_log", base + "/orders_snapshot")),
+        sql_rows(tiny_root, ingest.PUBLISHED_ORDERS_SQL),
+        "orders through the snapshot",
+    )
 
 
 def test_csv_extracts_must_name_the_columns(spark):
