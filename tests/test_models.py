@@ -63,3 +63,36 @@ def test_forecast_next_three_months(spark, inputs):
     rows = models.monthly_order_forecast(orders, items).collect()
     assert [r["forecast_month"].isoformat() for r in rows] == ["2024-07-01", "2024-08-01", "2024-09-01"]
     assert all(r["order_count_forecast"] >= 0 and math.isfinite(r["revenue_forecast"]) for r in rows)
+
+
+def test_forecast_back_test_beats_repeating_the_last_month(spark, inputs):
+    # Forecast the last three complete months from the history before them.
+    orders, items = inputs
+    history = {r["month"]: r["orders"] for r in models.monthly_history(orders, items).collect()}
+    months = sorted(history)
+    cut = months[-4]
+    past = orders.where(F.col("order_purchase_timestamp") < F.lit(cut.isoformat() + " 00:00:00").cast("timestamp_ntz"))
+    forecast = {r["forecast_month"]: r["order_count_forecast"] for r in models.monthly_order_forecast(past, items).collect()}
+    held_out = months[-4:-1]
+    model_error = sum(abs(forecast[m] - history[m]) for m in held_out)
+    naive_error = sum(abs(history[months[-5]] - history[m]) for m in held_out)
+    assert model_error < naive_error
+
+
+def test_segments_explain_most_of_the_spread(spark, inputs):
+    import numpy as np
+
+    orders, items = inputs
+    seg = models.seller_segments(orders, items).toPandas()
+    features = np.column_stack(
+        [
+            np.log1p(np.maximum(seg["total_revenue"].astype(float).fillna(0.0), 0.0)),
+            np.log1p(seg["order_count"].astype(float)),
+            seg["avg_delivery_days"].astype(float).fillna(0.0),
+            seg["late_rate_pct"].astype(float).fillna(0.0),
+        ]
+    )
+    z = (features - features.mean(axis=0)) / np.where(features.std(axis=0) > 0, features.std(axis=0), 1.0)
+    total = ((z - z.mean(axis=0)) ** 2).sum()
+    within = sum(((z[seg["segment"] == s] - z[seg["segment"] == s].mean(axis=0)) ** 2).sum() for s in seg["segment"].unique())
+    assert 1 - within / total >= 0.5
