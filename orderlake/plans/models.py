@@ -6,9 +6,9 @@ blocks are recomputed from their lineage.
 
 Features use only what is known when an order is placed: its purchase and
 promised times and its lines (count, sellers, products, price, freight and
-the sellers' shipping deadlines), plus each seller's line volume. Training and scoring run as distributed Spark ML
-pipelines; a fifth of the training orders, chosen by a hash of the order id,
-is held out and never trained on.
+the sellers' shipping deadlines), plus each seller's line volume. Training
+and scoring run as distributed Spark ML pipelines; a fifth of the training
+orders, chosen by a hash of the order id, is held out and never trained on.
 """
 
 from __future__ import annotations
