@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -107,3 +108,23 @@ def test_cutoffs_do_not_move_with_the_session_zone(spark, tiny_root):
         spark.conf.set("spark.sql.session.timeZone", previous)
     assert shifted == baseline
     assert literal == dt.datetime(2024, 3, 10, 2, 30)
+
+
+def test_log_compaction_chain(spark):
+    import tempfile
+
+    from orderlake.streaming.common import compact_log, current_rows, log_batch
+
+    base = tempfile.mkdtemp(prefix="log-compaction-")
+    log = base + "/log"
+    log_batch(spark.createDataFrame([("a", 1), ("b", 2)], "k string, v int"), log, 0)
+    # Only batch 0 exists, and the newest batch is left out: the snapshot is empty.
+    assert compact_log(spark, log, ["k"], base + "/s1") == -1
+    assert sorted(map(tuple, current_rows(spark, log, ["k"], base + "/s1").collect())) == [("a", 1), ("b", 2)]
+    log_batch(spark.createDataFrame([("a", 5)], "k string, v int"), log, 1)
+    assert compact_log(spark, log, ["k"], base + "/s2", previous=base + "/s1") == 0
+    log_batch(spark.createDataFrame([("c", 7), (None, 0)], "k string, v int"), log, 2)
+    got = sorted(map(tuple, current_rows(spark, log, ["k"], base + "/s2").collect()), key=str)
+    assert got == sorted([("a", 5), ("b", 2), ("c", 7), (None, 0)], key=str)
+    with pytest.raises(ValueError):
+        compact_log(spark, log, ["k"], base + "/s2", previous=base + "/s2")
