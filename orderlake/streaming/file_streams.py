@@ -86,6 +86,7 @@ def start_seller_revenue(
     checkpoint: str,
     fmt: str = "parquet",
     once: bool = True,
+    lines_snapshot: str | None = None,
     **opts,
 ) -> StreamingQuery:
     """Keep seller revenue and order counts current as order-line files land.
@@ -97,7 +98,9 @@ def start_seller_revenue(
     those lines held before. Both lookups first narrow the line log with
     semi-joins (to the changed keys, then to keys that ever carried a touched
     seller) before taking latest versions. A seller left without lines is
-    logged as removed.
+    logged as removed. With ``lines_snapshot`` (written by
+    :func:`~orderlake.streaming.common.compact_log` over ``lines_log``), the
+    lookups start from the snapshot and read only the batches after it.
     """
     raw = file_stream(spark, source, RAW_ITEMS_SCHEMA, fmt, opts.get("max_files_per_trigger"))
     current = keep_first_per_key(ingest.type_items(raw), ITEM_KEY, ingest.ITEM_SURVIVOR)
@@ -107,6 +110,11 @@ def start_seller_revenue(
         session = changed.sparkSession
         log_batch(changed, lines_log, batch_id)
         log = read_log(session, lines_log, PUBLISHED_ITEMS_SCHEMA)
+        if lines_snapshot is not None:
+            snapshot = session.read.parquet(lines_snapshot)
+            through = snapshot.agg(F.max(BATCH_COLUMN)).first()[0]
+            if through is not None:
+                log = snapshot.unionByName(log.where(F.col(BATCH_COLUMN) > through))
         keys = changed.select(*key).distinct()
         same_key = [log[k].eqNullSafe(keys[k]) for k in key]
         # Sellers that the changed lines held before this batch: only those keys' history is read.

@@ -43,15 +43,18 @@ def test_restarts_and_out_of_order_files(spark, tiny_root):
     os.makedirs(orders_in)
     os.makedirs(items_in)
     for step, i in enumerate((2, 0, 1)):
+        lines_snapshot = None
         if step == 2:
-            # Compact what the first two runs logged; the next run adds batches after the snapshot.
+            # Compact what the first two runs logged; the next run adds batches after the snapshots.
             compact_log(spark, base + "/orders_log", ["order_id"], base + "/orders_snapshot", through=None)
+            compact_log(spark, base + "/lines_log", ["order_id", "order_item_id"], base + "/lines_snapshot")
+            lines_snapshot = base + "/lines_snapshot"
         os.rename(staged_orders[i], os.path.join(orders_in, os.path.basename(staged_orders[i])))
         os.rename(staged_items[i], os.path.join(items_in, os.path.basename(staged_items[i])))
         # Each run restarts from the progress saved by the previous one.
         file_streams.start_order_extract_ingest(spark, orders_in + "/*", base + "/orders_log", base + "/orders_ck")
         file_streams.start_seller_revenue(
-            spark, items_in + "/*", base + "/lines_log", base + "/sellers_log", base + "/sellers_ck"
+            spark, items_in + "/*", base + "/lines_log", base + "/sellers_log", base + "/sellers_ck", lines_snapshot=lines_snapshot
         )
     assert_same_rows(
         spark_rows(file_streams.ingested_orders(spark, base + "/orders_log")),
