@@ -128,3 +128,17 @@ def test_log_compaction_chain(spark):
     assert got == sorted([("a", 5), ("b", 2), ("c", 7), (None, 0)], key=str)
     with pytest.raises(ValueError):
         compact_log(spark, log, ["k"], base + "/s2", previous=base + "/s2")
+
+
+def test_top_k_with_ties_matches_a_plain_rank(spark):
+    from orderlake.operators.ranking import top_k_with_ties
+
+    # Made-up values with many ties and a large group, so buckets matter.
+    rows = [("g1", (i * 7) % 50) for i in range(600)] + [("g2", i % 3) for i in range(10)] + [("g3", None)]
+    df = spark.createDataFrame(rows, "g string, v int")
+    plain = df.where(F.col("v").isNotNull()).withColumn("r", F.rank().over(Window.partitionBy("g").orderBy(F.desc("v"))))
+    for k in (1, 3, 10):
+        expected = sorted(map(tuple, plain.where(F.col("r") <= k).collect()))
+        for buckets in (1, 4, 16):
+            got = top_k_with_ties(df, "v", k, "r", groups=["g"], buckets=buckets).select("g", "v", "r")
+            assert sorted(map(tuple, got.collect())) == expected, (k, buckets)
