@@ -32,3 +32,10 @@ def test_chain_star_and_loner(spark):
         ("solo", "solo", 1),
     ]
     assert_same_rows(spark_rows(got), expected)
+
+
+def test_long_chain_finishes(spark):
+    chain = spark.range(150).selectExpr("explode(array(struct(id AS s, id AS g), struct(id + 1 AS s, id AS g))) AS e")
+    got = connected_components(chain.selectExpr("e.s", "e.g"), "s", "g")
+    assert {(r.component_id, r.component_size) for r in got.collect()} == {(0, 151)}
+    assert got.count() == 151
