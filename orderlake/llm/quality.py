@@ -134,7 +134,10 @@ def judge(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     docs = docs.drop(*replaced)
     ordered = order_rules(docs, rules)
     failed = F.expr(" OR ".join(f"({rule.rejects})" for rule in BASE_RULES))
-    return text_counts(docs).withColumns({"base_failed": failed, "kept": verdict(ordered).isNull()})
+    # A filter on ``kept`` must not be moved below the counts, which would then be worked out anew for every use. The
+    # optimizer moves no filter past a row number, so the verdict reads one.
+    counted = text_counts(docs).withColumn("__row", F.monotonically_increasing_id())
+    return counted.withColumns({"base_failed": failed, "kept": verdict(ordered).isNull() & (F.col("__row") >= 0)}).drop("__row")
 
 
 def quality_query(spark: SparkSession, root: str) -> DataFrame:
