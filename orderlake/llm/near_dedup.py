@@ -162,7 +162,7 @@ def near_duplicates(
 def _links(work: Workspace, source: DataFrame, signed: DataFrame, width: int, percent: int) -> DataFrame:
     """Links (a, b) that connect the same sets as all pairs at the similarity do."""
     matches = required_matches(percent)
-    postings = signed.dropDuplicates(["doc_id"]).select(F.col("doc_id").alias("set_id"), F.explode("coordinates").alias("coordinate"))
+    postings = signed.select(F.col("doc_id").alias("set_id"), F.explode("coordinates").alias("coordinate"))
     shared = _shared_coordinates(work, postings, matches, "shared")
     shared = _shared_coordinates(work, shared.select("set_id", F.explode("coordinates.coordinate").alias("coordinate")), matches, "shared-again")
 
@@ -182,7 +182,7 @@ def _links(work: Workspace, source: DataFrame, signed: DataFrame, width: int, pe
     )
     wanted = led.select(F.col("set_id").alias("doc_id")).distinct()
     sets = work.keep(
-        source.join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"]).mapInArrow(lambda b: _sets(b, width), "set_id long, shingles binary"),
+        source.join(wanted, "doc_id", "left_semi").mapInArrow(lambda b: _sets(b, width), "set_id long, shingles binary"),
         "shingles",
     )
     return work.keep(
@@ -194,7 +194,7 @@ def _links(work: Workspace, source: DataFrame, signed: DataFrame, width: int, pe
 def _shared_coordinates(work: Workspace, postings: DataFrame, matches: int, name: str) -> DataFrame:
     """Per set with at least ``matches`` coordinates that another set has too: these, the rarest first."""
     counts = work.keep(postings.groupBy("coordinate").agg(F.count(F.lit(1)).alias("uses")).where("uses > 1"), f"{name}-counts")
-    found = postings.join(counts, "coordinate").groupBy("set_id").agg(F.sort_array(F.collect_list(F.struct("uses", "coordinate"))).alias("coordinates"))
+    found = postings.join(counts, "coordinate").groupBy("set_id").agg(F.sort_array(F.collect_set(F.struct("uses", "coordinate"))).alias("coordinates"))
     return work.keep(found.where(F.size("coordinates") >= matches), name)
 
 
