@@ -7,6 +7,7 @@ refresh replace one month without touching the others.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from orderlake.operators.dedup import keep_first_per_key
 from orderlake.operators.sequence import sequence_context
 from orderlake.plans import ingest, marts, sqltext
 from orderlake.schemas import ORDER_KEY, ORDER_TIME_COLUMNS, PUBLISHED_ORDERS_SCHEMA
+from orderlake.sources.tables import read_if_stored
 
 PURCHASED = "order_purchase_timestamp"
 MONTH = "purchase_month"
@@ -95,43 +97,40 @@ def refresh_month(spark: SparkSession, orders: DataFrame, table: str, month: dt.
 
 
 BATCH_DATE = "batch_date"
-LOG_SCHEMA = T.StructType([*PUBLISHED_ORDERS_SCHEMA.fields, T.StructField(BATCH_DATE, T.DateType())])
+BATCH_KEY = "batch_key"
+LOG_SCHEMA = T.StructType([*PUBLISHED_ORDERS_SCHEMA.fields, T.StructField(BATCH_DATE, T.DateType()), T.StructField(BATCH_KEY, T.StringType())])
 
 
 def read_upsert_log(spark: SparkSession, log_path: str) -> DataFrame:
-    """The merged batches with their batch date; a log with no batch yet reads as no rows."""
-    from pyspark.errors import AnalysisException
+    """The merged batches with their date and key; a log with no batch yet reads as no rows."""
+    stored = read_if_stored(spark, log_path, LOG_SCHEMA)
+    return stored if stored is not None else spark.createDataFrame([], LOG_SCHEMA)
 
-    try:
-        return spark.read.schema(LOG_SCHEMA).parquet(log_path)
-    except AnalysisException:
-        return spark.createDataFrame([], LOG_SCHEMA)
 
-
-def merge_export_batches(spark: SparkSession, raw_orders: DataFrame, log_path: str, only_new: bool = True) -> list[dt.date]:
+def merge_export_batches(spark: SparkSession, raw_orders: DataFrame, log_path: str) -> list[dt.date]:
     """Merge the order export, split into daily batches by ``exported_at``, into the upsert log.
 
-    Each batch is typed, reduced to its own survivor per order, and stored in
-    its own folder; storing a batch again replaces that folder, so merging
-    twice changes nothing. With ``only_new``, batches already in the log are
-    skipped, so a stopped merge resumes with the first unmerged batch. All
-    pending batches are written by one job. Returns the batch dates merged.
+    A batch is known by its date, row count and the sum of its rows' hashes.
+    The log keeps every batch it has not met, so a day may arrive in several
+    parts, in any order, and merging the same rows again changes nothing. The
+    new batches of a call are stored together, each reduced to its survivor
+    per order, in a folder named after them; a stopped merge that runs again
+    replaces what it left. Returns the dates of the batches merged.
     """
     typed = ingest.type_orders(raw_orders).withColumn(BATCH_DATE, F.to_date("exported_at"))
-    done: set[dt.date] = set()
-    if only_new:
-        done = {r[0] for r in read_upsert_log(spark, log_path).select(BATCH_DATE).distinct().collect()}
-    pending = typed.where(~F.col(BATCH_DATE).isin(list(done))) if done else typed
-    per_batch = keep_first_per_key(pending, [*ORDER_KEY, BATCH_DATE], ingest.ORDER_SURVIVOR)
-    (
-        per_batch.repartition(BATCH_DATE)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BATCH_DATE)
-        .parquet(log_path)
-    )
-    merged = {r[0] for r in read_upsert_log(spark, log_path).select(BATCH_DATE).distinct().collect()}
-    return sorted(merged - done)
+    content = F.sum(F.xxhash64(*PUBLISHED_ORDERS_SCHEMA.fieldNames()).cast("decimal(38,0)"))
+    key = F.concat_ws("/", F.col(BATCH_DATE).cast("string"), F.count(F.lit(1)).cast("string"), content.cast("string"))
+    found = {r[BATCH_KEY]: r[BATCH_DATE] for r in typed.groupBy(BATCH_DATE).agg(key.alias(BATCH_KEY)).collect()}
+    done = {r[0] for r in read_upsert_log(spark, log_path).select(BATCH_KEY).distinct().collect()}
+    pending = sorted(found.keys() - done)
+    if not pending:
+        return []
+    batches = spark.createDataFrame([(found[k], k) for k in pending], f"__date date, {BATCH_KEY} string")
+    rows = typed.join(F.broadcast(batches), F.col(BATCH_DATE).eqNullSafe(F.col("__date"))).drop("__date")
+    name = hashlib.sha256("\n".join(pending).encode()).hexdigest()[:32]
+    survivors = keep_first_per_key(rows, [*ORDER_KEY, BATCH_DATE, BATCH_KEY], ingest.ORDER_SURVIVOR)
+    survivors.select(LOG_SCHEMA.fieldNames()).write.mode("overwrite").parquet(f"{log_path.rstrip('/')}/merge={name}")
+    return sorted(found[k] for k in pending if found[k] is not None)
 
 
 def current_orders(spark: SparkSession, log_path: str, snapshot_path: str | None = None) -> DataFrame:
@@ -145,7 +144,7 @@ def current_orders(spark: SparkSession, log_path: str, snapshot_path: str | None
     log = read_upsert_log(spark, log_path)
     if snapshot_path is not None:
         covered = spark.read.parquet(f"{snapshot_path}/batches")
-        pending = log.join(covered, BATCH_DATE, "left_anti")
+        pending = log.join(covered, BATCH_KEY, "left_anti")
         rows = spark.read.schema(PUBLISHED_ORDERS_SCHEMA).parquet(f"{snapshot_path}/orders").unionByName(
             pending.select(*PUBLISHED_ORDERS_SCHEMA.fieldNames())
         )
@@ -155,7 +154,7 @@ def current_orders(spark: SparkSession, log_path: str, snapshot_path: str | None
 
 
 def compact_upsert_log(spark: SparkSession, log_path: str, snapshot_path: str, previous: str | None = None) -> int:
-    """Store the current orders as a snapshot at ``snapshot_path`` with the batch dates it covers.
+    """Store the current orders as a snapshot at ``snapshot_path`` with the keys of the batches it covers.
 
     Readers then merge only newer batches onto the snapshot. Nothing is
     removed: the log keeps every batch, and a batch merged after the snapshot,
@@ -166,7 +165,7 @@ def compact_upsert_log(spark: SparkSession, log_path: str, snapshot_path: str, p
     if previous is not None and previous.rstrip("/") == snapshot_path.rstrip("/"):
         raise ValueError("write the new snapshot to a new folder; the previous one is read while writing")
     log = read_upsert_log(spark, log_path)
-    batches = log.select(BATCH_DATE).distinct()
+    batches = log.select(BATCH_KEY).distinct()
     write_orders = current_orders(spark, log_path, previous)
     write_orders.write.mode("overwrite").parquet(f"{snapshot_path}/orders")
     batches.write.mode("overwrite").parquet(f"{snapshot_path}/batches")

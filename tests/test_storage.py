@@ -72,7 +72,7 @@ def test_upsert_any_order_and_twice(spark, tiny_root):
     late = raw.where(F.to_date("exported_at") >= dates[len(dates) // 2])
     storage.merge_export_batches(spark, late, log)
     storage.merge_export_batches(spark, raw, log)
-    storage.merge_export_batches(spark, raw, log, only_new=False)
+    assert storage.merge_export_batches(spark, raw, log) == []
     assert_same_rows(spark_rows(storage.current_orders(spark, log)), sql_rows(tiny_root, ingest.PUBLISHED_ORDERS_SQL))
 
 
@@ -104,3 +104,20 @@ def test_compacted_log_reads_the_same(spark, tiny_root):
     assert_same_rows(spark_rows(storage.current_orders(spark, log, base + "/snap1")), expected)
     storage.compact_upsert_log(spark, log, base + "/snap2", previous=base + "/snap1")
     assert_same_rows(spark_rows(storage.current_orders(spark, log, base + "/snap2")), expected)
+
+
+def test_a_day_split_over_merges_keeps_every_order(spark):
+    def export(order_id, status, hour):
+        times = ["2024-01-02 10:00:00", None, None, None, "2024-01-20 00:00:00"]
+        return (order_id, "c1", status, *times, dt.datetime(2024, 1, 3, hour))
+
+    columns = "order_id string, customer_id string, order_status string, order_purchase_timestamp string, order_approved_at string, "
+    columns += "order_delivered_carrier_date string, order_delivered_customer_date string, order_estimated_delivery_date string, exported_at timestamp_ntz"
+    morning = spark.createDataFrame([export("o1", "created", 9), export("o3", "created", 9)], columns)
+    evening = spark.createDataFrame([export("o2", "created", 18), export("o3", "shipped", 18)], columns)
+    expected = [("o1", "created"), ("o2", "created"), ("o3", "shipped")]
+    for parts in ([morning, evening], [evening, morning, evening]):
+        log = tempfile.mkdtemp(prefix="split-day-") + "/log"
+        for part in parts:
+            storage.merge_export_batches(spark, part, log)
+        assert_same_rows(spark_rows(storage.current_orders(spark, log).select("order_id", "order_status")), expected)
