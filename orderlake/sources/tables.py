@@ -5,8 +5,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 @dataclass(frozen=True)
@@ -50,6 +52,17 @@ def read_table(spark: SparkSession, path: str, bucketing: Bucketing | None = Non
     return spark.table(bucketing.table) if bucketing is not None else spark.read.parquet(path)
 
 
+def read_if_stored(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame | None:
+    """The Parquet table at ``path``, or None if nothing has been stored there yet; other errors are raised."""
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    try:
+        return reader.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        return None
+
+
 def count_stored(spark: SparkSession, path: str) -> int:
     """Rows of a stored table, counted from the files (Parquet footers where possible)."""
     return int(spark.read.parquet(path).count())

@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from orderlake.sources.tables import read_if_stored
+
 BATCH_COLUMN = "batch_id"
 
 
@@ -78,12 +80,12 @@ def log_writer(log_path: str) -> Callable[[DataFrame, int], None]:
 
 def read_log(spark: SparkSession, log_path: str, schema: T.StructType | None = None) -> DataFrame:
     """All logged rows with their batch id; an empty log reads as no rows."""
-    try:
-        return spark.read.parquet(log_path)
-    except Exception:
-        if schema is None:
-            raise
-        return spark.createDataFrame([], T.StructType([*schema.fields, T.StructField(BATCH_COLUMN, T.IntegerType())]))
+    stored = read_if_stored(spark, log_path)
+    if stored is not None:
+        return stored
+    if schema is None:
+        raise FileNotFoundError(f"no batch has been logged under {log_path}")
+    return spark.createDataFrame([], T.StructType([*schema.fields, T.StructField(BATCH_COLUMN, T.IntegerType())]))
 
 
 def latest_per_key(log: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -93,18 +95,6 @@ def latest_per_key(log: DataFrame, key: Sequence[str]) -> DataFrame:
     return log.groupBy(*key).agg(latest.alias("__row")).select(*key, *[F.col(f"__row.{c}").alias(c) for c in payload])
 
 
-def open_state(spark: SparkSession, checkpoint: str, key_field: str) -> DataFrame | None:
-    """Rows still held in the state of the stream's stateful operator whose key has ``key_field``."""
-    for operator_id in range(8):
-        try:
-            state = spark.read.format("statestore").option("operatorId", operator_id).load(checkpoint)
-        except Exception:
-            return None
-        if key_field in state.schema["key"].dataType.fieldNames():
-            return state
-    return None
-
-
 def compact_log(
     spark: SparkSession,
     log_path: str,

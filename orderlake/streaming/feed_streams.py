@@ -14,18 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from orderlake.plans.feed import lag_seconds
+from orderlake.plans.feed import arrived_after, lag_seconds
 from orderlake.schemas import FEED_SCHEMA
-from orderlake.streaming.common import (
-    BATCH_COLUMN,
-    current_rows,
-    file_stream,
-    latest_per_key,
-    log_writer,
-    open_state,
-    read_log,
-    start,
-)
+from orderlake.streaming.common import current_rows, file_stream, log_batch, log_writer, read_log, start
 
 TWO_DAYS_SECONDS = 48 * 3600
 
@@ -89,7 +80,7 @@ def start_late_event_quarantine(
 
     def route(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
-        late = F.col("lateness_seconds") > max_lateness_seconds
+        late = arrived_after(max_lateness_seconds)
         main_log(batch.where(~late).select(*FEED_SCHEMA.fieldNames()), batch_id)
         quarantine_log(batch.where(late).select(*QUARANTINE_COLUMNS), batch_id)
         batch.unpersist()
@@ -111,7 +102,7 @@ def main_table(spark: SparkSession, paths: QuarantinePaths) -> DataFrame:
 def start_hourly_status_counts(
     spark: SparkSession,
     source: str,
-    target: str,
+    log_path: str,
     checkpoint: str,
     max_lateness_seconds: int = TWO_DAYS_SECONDS,
     once: bool = True,
@@ -119,18 +110,14 @@ def start_hourly_status_counts(
 ) -> StreamingQuery:
     """Count events per UTC hour of event time and status, leaving out events more than two days late.
 
-    The watermark trails the newest event time by the lateness limit, so an
-    allowed event is never dropped; a window is appended to ``target`` once
-    the watermark passes its end and it can no longer change. Dedup state is
-    keyed by (event id, event time) and expires with the watermark, as every
-    copy of an event carries the same times.
+    Whether an event is late depends on its own two times only, so files may
+    land in any order and no watermark drops an event. Each micro-batch
+    upserts the windows it changed into the log.
     """
-    delay = f"{int(max_lateness_seconds)} seconds"
     counted = (
         feed_stream(spark, source, opts.get("max_files_per_trigger"))
-        .where(lag_seconds() <= max_lateness_seconds)
-        .withWatermark("event_time", delay)
-        .dropDuplicates(["event_id", "event_time"])
+        .where(~arrived_after(max_lateness_seconds))
+        .dropDuplicates(["event_id"])
         .groupBy(F.window("event_time", "1 hour"), "order_status")
         .agg(F.count(F.lit(1)).alias("events"))
         .select(
@@ -140,28 +127,14 @@ def start_hourly_status_counts(
             "events",
         )
     )
-    writer = counted.writeStream.format("parquet").outputMode("append").option("path", target)
+    writer = counted.writeStream.outputMode("update").foreachBatch(log_writer(log_path))
     return start(writer, checkpoint, once)
 
 
-def hourly_status_counts(spark: SparkSession, target: str, checkpoint: str) -> DataFrame:
-    """Closed windows from ``target`` plus the windows still open in the stream's state.
-
-    Once the input has ended, the open windows are final too; together they
-    are every window with at least one counted event.
-    """
-    closed = spark.read.parquet(target).select("window_start", "window_end", "order_status", "events")
-    state = open_state(spark, checkpoint, "window")
-    if state is None:
-        return closed
-    count_field = state.schema["value"].dataType.fieldNames()[0]
-    pending = state.select(
-        F.col("key.window.start").alias("window_start"),
-        F.col("key.window.end").alias("window_end"),
-        F.col("key.order_status").alias("order_status"),
-        F.col("value").getField(count_field).cast("long").alias("events"),
-    )
-    return closed.unionByName(pending)
+def hourly_status_counts(spark: SparkSession, log_path: str, snapshot_path: str | None = None) -> DataFrame:
+    """The current count of every window; with a snapshot from ``compact_log`` only later batches are read."""
+    rows = current_rows(spark, log_path, ["window_start", "order_status"], snapshot_path)
+    return rows.select("window_start", "window_end", "order_status", "events")
 
 
 # ---------------------------------------------------------------- current status per order
@@ -201,114 +174,40 @@ def latest_status_table(spark: SparkSession, log_path: str, snapshot_path: str |
     return current_rows(spark, log_path, ["order_id"], snapshot_path).select(*LATEST_COLUMNS)
 
 
-__all__ = [
-    "BATCH_COLUMN",
-    "QuarantinePaths",
-    "event_dedup_table",
-    "hourly_status_counts",
-    "latest_status_table",
-    "main_table",
-    "quarantine_table",
-    "start_event_dedup",
-    "start_hourly_status_counts",
-    "start_late_event_quarantine",
-    "start_latest_status",
-]
-
-
 # ---------------------------------------------------------------- overdue shipments
 
 
 OVERDUE_AFTER_DAYS = 15
-_MICROS_PER_DAY = 86_400_000_000
-
-
-def _overdue_tracker(days: int):
-    """State function per order: earliest shipped and delivered times; decide when the deadline passes."""
-    import pandas as pd
-
-    window = days * _MICROS_PER_DAY
-
-    def alert(order_id, shipped):
-        return pd.DataFrame({"order_id": [order_id], "shipped_us": [shipped], "deadline_us": [shipped + window]})
-
-    def track(key, batches, state):
-        order_id = key[0]
-        shipped, delivered, decided = state.get if state.exists else (None, None, False)
-        if state.hasTimedOut:
-            # The watermark passed the deadline: decide once and remember that.
-            state.update((shipped, delivered, True))
-            if delivered is None or delivered > shipped + window:
-                yield alert(order_id, shipped)
-            return
-        if decided:
-            return
-        for pdf in batches:
-            status = pdf["order_status"].to_numpy()
-            times = pdf["event_us"].to_numpy()
-            s = times[status == "shipped"]
-            d = times[status == "delivered"]
-            if s.size:
-                shipped = int(s.min()) if shipped is None else min(shipped, int(s.min()))
-            if d.size:
-                delivered = int(d.min()) if delivered is None else min(delivered, int(d.min()))
-        if shipped is None:
-            # Deliveries without a shipment yet: keep them, without a timer, for a later shipment.
-            state.update((shipped, delivered, False))
-            return
-        deadline_ms = (shipped + window) // 1000
-        if deadline_ms < state.getCurrentWatermarkMs():
-            state.update((shipped, delivered, True))
-            if delivered is None or delivered > shipped + window:
-                yield alert(order_id, shipped)
-            return
-        state.update((shipped, delivered, False))
-        state.setTimeoutTimestamp(deadline_ms)
-
-    return track
-
-
-def start_overdue_shipments(
-    spark: SparkSession,
-    source: str,
-    target: str,
-    checkpoint: str,
-    days: int = OVERDUE_AFTER_DAYS,
-    allowed_lateness: str = "0 seconds",
-    once: bool = True,
-    **opts,
-) -> StreamingQuery:
-    """Alert once per order shipped but not delivered within ``days`` days of its first shipment.
 
-    Per order the state holds the earliest shipped and delivered event
-    times and whether the order was decided. An event-time timer fires when
-    the watermark passes the deadline; the alert is appended then, and the
-    decided mark keeps a later event from raising it twice. Times cross into
-    Python as epoch microseconds, so the session time zone plays no part.
+
+def start_overdue_shipments(spark: SparkSession, source: str, log_path: str, checkpoint: str, once: bool = True, **opts) -> StreamingQuery:
+    """Log what alerts need: per micro-batch and order, the earliest shipped and delivered times and the latest event time.
+
+    These are minima and maxima, so a redelivered event, a replayed batch or
+    files that land out of order change nothing, and no state is kept.
     """
-    from pyspark.sql.streaming.state import GroupStateTimeout
 
-    events = (
-        feed_stream(spark, source, opts.get("max_files_per_trigger"))
-        .where(F.col("order_status").isin("shipped", "delivered"))
-        .withWatermark("event_time", allowed_lateness)
-        .select("order_id", "order_status", "event_time", F.unix_micros("event_time").alias("event_us"))
-    )
-    alerts = events.groupBy("order_id").applyInPandasWithState(
-        _overdue_tracker(days),
-        "order_id string, shipped_us long, deadline_us long",
-        "shipped long, delivered long, decided boolean",
-        "append",
-        GroupStateTimeout.EventTimeTimeout,
-    )
-    out = alerts.select(
-        "order_id",
-        F.timestamp_micros("shipped_us").alias("shipped_at"),
-        F.timestamp_micros("deadline_us").alias("deadline"),
-    )
-    writer = out.writeStream.format("parquet").outputMode("append").option("path", target)
-    return start(writer, checkpoint, once)
+    def log_times(batch: DataFrame, batch_id: int) -> None:
+        earliest = lambda status: F.min(F.when(F.col("order_status") == status, F.col("event_time")))
+        times = batch.groupBy("order_id").agg(
+            earliest("shipped").alias("shipped_at"), earliest("delivered").alias("delivered_at"), F.max("event_time").alias("last_event")
+        )
+        log_batch(times, log_path, batch_id)
 
+    events = feed_stream(spark, source, opts.get("max_files_per_trigger"))
+    return start(events.writeStream.foreachBatch(log_times), checkpoint, once)
 
-def overdue_shipments(spark: SparkSession, target: str) -> DataFrame:
-    return spark.read.schema("order_id string, shipped_at timestamp, deadline timestamp").parquet(target)
+
+def overdue_shipments(spark: SparkSession, log_path: str, days: int = OVERDUE_AFTER_DAYS) -> DataFrame:
+    """One alert per order shipped but not delivered within ``days`` days, once the feed has reached that deadline.
+
+    An order appears when an event of any order is at or after its deadline.
+    A delivery in time that arrives later takes the alert back.
+    """
+    log = read_log(spark, log_path)
+    feed_end = log.agg(F.unix_micros(F.max("last_event"))).first()[0]
+    orders = log.groupBy("order_id").agg(F.min("shipped_at").alias("shipped_at"), F.min("delivered_at").alias("delivered_at"))
+    alerts = orders.where("shipped_at IS NOT NULL").withColumn("deadline", F.timestamp_micros(F.unix_micros("shipped_at") + days * 86_400_000_000))
+    due = F.unix_micros("deadline") <= F.lit(feed_end)
+    in_time = F.coalesce(F.col("delivered_at") <= F.col("deadline"), F.lit(False))
+    return alerts.where(due & ~in_time).select("order_id", "shipped_at", "deadline")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from helpers import assert_matches_sql, assert_same_rows, spark_rows, sql_rows
 from orderlake import jobs
 from orderlake.plans import feed as feeds
+from orderlake.schemas import FEED_SCHEMA
 from orderlake.streaming import feed_streams
 from orderlake.streaming.common import compact_log
 
@@ -43,14 +45,12 @@ def test_streams_match_batch_definitions(spark, request, which):
 
 
 def _land_in_parts(spark, root, landing, parts):
-    """Split the feed into ``parts`` files by arrival day, in arrival order."""
-    events = jobs.feed(spark, root).withColumn("day", F.to_date("received_at"))
-    ordered = sorted(r[0] for r in events.select("day").distinct().collect())
-    groups = [ordered[i * len(ordered) // parts:(i + 1) * len(ordered) // parts] for i in range(parts)]
+    """Split the feed into ``parts`` files that mix early and late events, so files land out of event order."""
+    events = jobs.feed(spark, root).withColumn("part", F.pmod(F.xxhash64("event_id", "received_at"), F.lit(parts)))
     paths = []
-    for i, group in enumerate(groups):
+    for i in range(parts):
         path = os.path.join(landing, f"part-{i:03d}")
-        events.where(F.col("day").isin(group)).drop("day").coalesce(1).write.parquet(path)
+        events.where(F.col("part") == i).drop("part").coalesce(1).write.parquet(path)
         paths.append(path)
     return paths
 
@@ -58,7 +58,7 @@ def _land_in_parts(spark, root, landing, parts):
 def test_restart_neither_loses_nor_repeats(spark, small_root):
     base = tempfile.mkdtemp(prefix="feed-restart-")
     landing = os.path.join(base, "landing")
-    staged = _land_in_parts(spark, small_root, os.path.join(base, "staged"), 4)
+    staged = _land_in_parts(spark, small_root, os.path.join(base, "staged"), 6)
     os.makedirs(landing)
     source = os.path.join(landing, "*")
 
@@ -69,7 +69,7 @@ def test_restart_neither_loses_nor_repeats(spark, small_root):
     latest_log, latest_ck = os.path.join(base, "latest"), os.path.join(base, "latest_ck")
     hourly_target, hourly_ck = os.path.join(base, "hourly"), os.path.join(base, "hourly_ck")
     alerts_target, alerts_ck = os.path.join(base, "alerts"), os.path.join(base, "alerts_ck")
-    for i in range(4):
+    for i in range(6):
         if i == 2:
             # Compact the latest-status log written so far; later runs add batches after the snapshot.
             compact_log(spark, latest_log, ["order_id"], os.path.join(base, "latest_snapshot"))
@@ -89,8 +89,34 @@ def test_restart_neither_loses_nor_repeats(spark, small_root):
         "latest through the snapshot",
     )
     assert_same_rows(
-        spark_rows(feed_streams.hourly_status_counts(spark, hourly_target, hourly_ck)), sql_rows(small_root, HOURLY_SQL), "hourly"
+        spark_rows(feed_streams.hourly_status_counts(spark, hourly_target)), sql_rows(small_root, HOURLY_SQL), "hourly"
     )
     assert_same_rows(
         spark_rows(feed_streams.overdue_shipments(spark, alerts_target)), sql_rows(small_root, feeds.OVERDUE_SHIPMENTS_SQL), "alerts"
     )
+
+
+def _event(event_id, order_id, status, happened, received=None):
+    return (event_id, order_id, status, happened, received or happened, "carrier_api", None)
+
+
+def _land(spark, events):
+    base = tempfile.mkdtemp(prefix="feed-events-")
+    spark.createDataFrame(events, FEED_SCHEMA).coalesce(1).write.parquet(f"{base}/in/a")
+    return base
+
+
+def test_alert_due_exactly_when_another_status_ends_the_feed(spark):
+    shipped = dt.datetime(2024, 5, 1, 12)
+    events = [_event(1, "late", "shipped", shipped), _event(2, "other", "created", shipped + dt.timedelta(days=15))]
+    base = _land(spark, events)
+    feed_streams.start_overdue_shipments(spark, f"{base}/in/*", f"{base}/log", f"{base}/ck")
+    assert [r.order_id for r in feed_streams.overdue_shipments(spark, f"{base}/log").collect()] == ["late"]
+
+
+def test_half_a_second_over_two_days_is_too_late(spark):
+    happened = dt.datetime(2024, 5, 1, 12)
+    events = [_event(i, "o", "shipped", happened, happened + dt.timedelta(days=2, milliseconds=ms)) for i, ms in ((1, 0), (2, 500))]
+    base = _land(spark, events)
+    feed_streams.start_hourly_status_counts(spark, f"{base}/in/*", f"{base}/log", f"{base}/ck")
+    assert [r.events for r in feed_streams.hourly_status_counts(spark, f"{base}/log").collect()] == [1]
