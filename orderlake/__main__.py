@@ -3,7 +3,8 @@
 ``refresh`` runs the daily refresh and exits with status 1 when the row-count
 gate or an error-severity check fails (after the report is written), and 0
 otherwise, so a scheduler can retry or alert on it. ``job`` runs one job
-over a folder of raw tables and stores its result as Parquet in a new folder.
+over a folder of raw tables, stores its result as Parquet in a new folder and
+exits with status 1 if that is a report with a failed gate or error check.
 Cluster settings come from the usual Spark configuration (spark-defaults or
 the environment of ``python -m orderlake``).
 """
@@ -18,6 +19,10 @@ from orderlake.plans import quality, refresh
 from orderlake.session import build_session
 
 
+#: Rows of a job's stored report that fail the run.
+GATES = {"quality_report": "status = 'fail'", "daily_refresh": "status = 'fail'", "verify_row_counts": "NOT passed"}
+
+
 def _job_names() -> list[str]:
     return sorted(name[: -len("_job")] for name in dir(jobs) if name.endswith("_job"))
 
@@ -68,6 +73,11 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     result = getattr(jobs, f"{args.name}_job")(spark, args.root)
     result.write.mode("errorifexists").parquet(args.out)
+    failures = spark.read.parquet(args.out).where(GATES[args.name]) if args.name in GATES else None
+    if failures is not None and failures.count():
+        failures.show(truncate=False)
+        print(f"{args.name} failed; its report is in {args.out}", file=sys.stderr)
+        return 1
     return 0
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from orderlake.schemas import MONEY
 
 # Plain decimal text: optional minus sign, digits, up to two decimals.
-_MONEY_TEXT_PATTERN = r"^-?\d+(\.\d{1,2})?$"
+_MONEY_TEXT_PATTERN = r"^-?\d+(\.\d{1,2})?\z"
 
 RESULT_DECIMAL = "decimal(38,2)"
 _WIDE_INT = "decimal(38,0)"

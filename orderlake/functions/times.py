@@ -14,7 +14,7 @@ from orderlake.schemas import TIMESTAMP_TEXT_FORMAT
 
 # Exactly 'YYYY-MM-DD HH:MM:SS': anything else (day-first dates, missing
 # seconds, fractions, blanks) is rejected before the calendar check.
-_TIMESTAMP_TEXT_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
+_TIMESTAMP_TEXT_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"
 
 SECONDS_PER_DAY = 86400
 SECONDS_PER_HOUR = 3600

@@ -179,13 +179,13 @@ def expected_counts_from_raw(spark: SparkSession, root: str) -> dict[str, int]:
     }
 
 
-def verify_row_counts_job(spark: SparkSession, root: str) -> DataFrame:
-    """Publish both tables, then compare their stored counts with the distinct raw keys."""
+def verify_row_counts_job(spark: SparkSession, root: str, expected: dict[str, int] | None = None) -> DataFrame:
+    """Publish both tables, then compare their stored counts with ``expected``, by default the distinct raw keys."""
     layout = refresh.RefreshLayout(new_work_dir(spark, "verify_row_counts"))
     ingest.ingest_orders(spark, table_path(root, RAW_ORDERS), layout.orders)
     ingest.ingest_order_items(spark, table_path(root, RAW_ITEMS), layout.order_items)
     try:
-        return refresh.verify_row_counts(spark, expected_counts_from_raw(spark, root), layout)
+        return refresh.verify_row_counts(spark, expected or expected_counts_from_raw(spark, root), layout)
     except quality.RowCountGateFailed as failed:
         return failed.report
 
@@ -209,8 +209,8 @@ def quality_report_job(spark: SparkSession, root: str) -> DataFrame:
         return failed.report
 
 
-def daily_refresh_job(spark: SparkSession, root: str) -> DataFrame:
-    """The whole refresh into a fresh target, gated on the distinct raw keys; returns the report."""
+def daily_refresh_job(spark: SparkSession, root: str, expected: dict[str, int] | None = None) -> DataFrame:
+    """The whole refresh into a fresh target, gated on ``expected`` rows (by default the distinct raw keys); returns the report."""
     target = new_work_dir(spark, "daily_refresh")
     try:
         return refresh.daily_refresh(
@@ -218,7 +218,7 @@ def daily_refresh_job(spark: SparkSession, root: str) -> DataFrame:
             table_path(root, RAW_ORDERS),
             table_path(root, RAW_ITEMS),
             target,
-            expected_counts_from_raw(spark, root),
+            expected or expected_counts_from_raw(spark, root),
         )
     except quality.QualityGateFailed as failed:
         return failed.report
@@ -374,7 +374,7 @@ def stream_status_counts_hourly_job(spark: SparkSession, root: str) -> DataFrame
 
     work = new_work_dir(spark, "stream_status_counts_hourly")
     feed_streams.start_hourly_status_counts(spark, _feed_source(root), f"{work}/counts", f"{work}/_checkpoint")
-    return feed_streams.hourly_status_counts(spark, f"{work}/counts", f"{work}/_checkpoint")
+    return feed_streams.hourly_status_counts(spark, f"{work}/counts")
 
 
 def stream_order_status_latest_job(spark: SparkSession, root: str) -> DataFrame:

@@ -27,7 +27,7 @@ def customer_order_history(orders: DataFrame, items: DataFrame) -> DataFrame:
         F.max(PURCHASED).alias("last_purchase"),
         F.count_if(F.col(DELIVERED).isNotNull()).alias("delivered_count"),
         F.count_if(F.col("order_status") == F.lit("canceled")).alias("canceled_count"),
-        F.sum("__spent").alias("total_spent"),
+        F.sum("__spent").cast("decimal(28,2)").alias("total_spent"),
     )
 
 

@@ -241,8 +241,10 @@ def monthly_history(orders: DataFrame, items: DataFrame) -> DataFrame:
     per_month_orders = orders.where(F.col(PURCHASED).isNotNull()).groupBy(month_start(PURCHASED).alias("month")).agg(
         F.count(F.lit(1)).alias("orders")
     )
+    # Lines are summed per order first, so an order with very many lines is one row in the join.
+    spent = items.where(F.col("order_id").isNotNull()).groupBy("order_id").agg(F.sum("price").alias("price"))
     revenue = (
-        items.join(orders.select("order_id", PURCHASED), "order_id")
+        spent.join(orders.select("order_id", PURCHASED), "order_id")
         .where(F.col(PURCHASED).isNotNull())
         .groupBy(month_start(PURCHASED).alias("month"))
         .agg(F.sum("price").cast("double").alias("revenue"))
@@ -256,12 +258,12 @@ def _seasonal_features(t):
     return [t.cast("double").alias("trend"), F.sin(angle).alias("season_sin"), F.cos(angle).alias("season_cos")]
 
 
-def monthly_order_forecast(orders: DataFrame, items: DataFrame, horizon: int = 3, history_months: int = 24) -> DataFrame:
+def monthly_order_forecast(orders: DataFrame, items: DataFrame, horizon: int = 3) -> DataFrame:
     """Forecast orders and revenue for the ``horizon`` months after the last month with purchases.
 
-    Fits a linear trend with an annual sine/cosine cycle on the most recent
-    ``history_months`` months, one Spark ML linear regression per measure; the
-    history is first reduced to one row per month by a distributed aggregation.
+    Fits a linear trend with an annual sine/cosine cycle on all months, one
+    Spark ML linear regression per measure; the history is first reduced to
+    one row per month by a distributed aggregation.
     """
     spark = orders.sparkSession
     history = monthly_history(orders, items).persist(StorageLevel.MEMORY_AND_DISK)
@@ -269,7 +271,7 @@ def monthly_order_forecast(orders: DataFrame, items: DataFrame, horizon: int = 3
     last = history.agg(F.max(t)).first()[0]
     if last is None:
         return spark.createDataFrame([], "forecast_month date, order_count_forecast double, revenue_forecast double")
-    recent = history.where(t > last - history_months).select("orders", "revenue", *_seasonal_features(t))
+    recent = history.select("orders", "revenue", *_seasonal_features(t))
     steps = spark.range(1, horizon + 1).select((F.lit(last) + F.col("id")).alias("t"))
     future = steps.select(
         F.make_date((F.col("t") / 12).cast("int"), (F.pmod(F.col("t"), F.lit(12)) + 1).cast("int"), F.lit(1)).alias("forecast_month"),

@@ -61,19 +61,25 @@ FROM orders
 # ---------------------------------------------------------------- orders with their lines
 
 
-def lines_with_orders(items: DataFrame, orders: DataFrame, order_columns: list[str]) -> DataFrame:
-    """Order lines joined to the named columns of their published order; unmatched lines drop out."""
-    return items.join(orders.select("order_id", *order_columns), "order_id", "inner")
+def _order_sums(items: DataFrame, orders: DataFrame, order_column: str) -> DataFrame:
+    """Lines, price and freight of each order that has both, with a column of the order.
+
+    Lines are summed per order before the join, so an order with very many
+    lines is one row in it and distinct orders need no counting afterwards.
+    """
+    sums = items.where(F.col("order_id").isNotNull()).groupBy("order_id").agg(
+        F.count(F.lit(1)).alias("lines"), F.sum("price").alias("price"), F.sum("freight_value").alias("freight_value")
+    )
+    return sums.join(orders.select("order_id", order_column), "order_id")
 
 
 def monthly_revenue(orders: DataFrame, items: DataFrame) -> DataFrame:
     """Per purchase month of the order: lines, distinct orders, revenue, freight and average order value."""
-    lines = lines_with_orders(items, orders, [PURCHASED])
-    months = lines.groupBy(month_start(PURCHASED).alias("purchase_month")).agg(
-        F.count(F.lit(1)).alias("item_count"),
-        F.count_distinct("order_id").alias("order_count"),
-        F.sum("price").alias("revenue"),
-        F.sum("freight_value").alias("freight"),
+    months = _order_sums(items, orders, PURCHASED).groupBy(month_start(PURCHASED).alias("purchase_month")).agg(
+        F.sum("lines").alias("item_count"),
+        F.count(F.lit(1)).alias("order_count"),
+        F.sum("price").cast("decimal(28,2)").alias("revenue"),
+        F.sum("freight_value").cast("decimal(28,2)").alias("freight"),
     )
     return months.withColumn(
         "avg_order_value", rounded_ratio(money_cents("revenue"), F.col("order_count") * 100)
@@ -115,11 +121,10 @@ def orders_without_items(orders: DataFrame, items: DataFrame) -> DataFrame:
 
 def revenue_by_order_status(orders: DataFrame, items: DataFrame) -> DataFrame:
     """Per order status (as stored): matched lines, distinct orders and item revenue."""
-    lines = lines_with_orders(items, orders, ["order_status"])
-    return lines.groupBy("order_status").agg(
-        F.count(F.lit(1)).alias("line_count"),
-        F.count_distinct("order_id").alias("order_count"),
-        F.sum("price").alias("revenue"),
+    return _order_sums(items, orders, "order_status").groupBy("order_status").agg(
+        F.sum("lines").alias("line_count"),
+        F.count(F.lit(1)).alias("order_count"),
+        F.sum("price").cast("decimal(28,2)").alias("revenue"),
     )
 
 

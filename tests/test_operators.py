@@ -142,3 +142,11 @@ def test_top_k_with_ties_matches_a_plain_rank(spark):
         for buckets in (1, 4, 16):
             got = top_k_with_ties(df, "v", k, "r", groups=["g"], buckets=buckets).select("g", "v", "r")
             assert sorted(map(tuple, got.collect())) == expected, (k, buckets)
+
+
+def test_text_with_a_trailing_line_break_is_not_a_value(spark):
+    from orderlake.functions.numbers import parse_money
+    from orderlake.functions.times import parse_timestamp_text
+
+    row = spark.createDataFrame([("2024-01-02 10:00:00\n", "12.50\n")], "t string, m string").select(parse_timestamp_text("t"), parse_money("m")).first()
+    assert tuple(row) == (None, None)
