@@ -13,9 +13,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlake.plans import customers, feed as feeds, graph, ingest, models, marts, orders, products, quality, refresh, sellers, staging, storage
+from orderlake.schemas import PUBLISHED_ITEMS_SCHEMA, STAGED_ORDERS_SCHEMA
 from orderlake.session import new_work_dir
 from orderlake.sources.raw import read_feed, read_raw_items, read_raw_orders, table_path
-from orderlake.sources.tables import materialize
+from orderlake.sources.tables import materialize, publish_view, stored_relation
 
 RAW_ORDERS = "purchase_orders"
 RAW_ITEMS = "order_items"
@@ -73,13 +74,17 @@ def ingest_order_items_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stage_orders_job(spark: SparkSession, root: str) -> DataFrame:
-    """The staged orders view over the published orders."""
-    return staging.register_staging_views(spark, published_orders(spark, root), published_items(spark, root))[0]
+    """Publish orders, create the staging view over the published table and return it."""
+    target = f"{new_work_dir(spark, 'stage_orders')}/orders"
+    ingest.ingest_orders(spark, table_path(root, RAW_ORDERS), target)
+    return publish_view(spark, staging.STAGED_ORDERS_VIEW, stored_relation(target), STAGED_ORDERS_SCHEMA)
 
 
 def stage_order_items_job(spark: SparkSession, root: str) -> DataFrame:
-    """The staged order-lines view over the published items."""
-    return staging.register_staging_views(spark, published_orders(spark, root), published_items(spark, root))[1]
+    """Publish order lines, create the staging view over the published table and return it."""
+    target = f"{new_work_dir(spark, 'stage_order_items')}/order_items"
+    ingest.ingest_order_items(spark, table_path(root, RAW_ITEMS), target)
+    return publish_view(spark, staging.STAGED_ITEMS_VIEW, stored_relation(target), PUBLISHED_ITEMS_SCHEMA)
 
 
 # ---------------------------------------------------------------- marts

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlake.plans import ingest, marts, quality, staging
-from orderlake.sources.tables import Bucketing, materialize, read_table
+from orderlake.sources.tables import Bucketing, materialize, stored_relation
 
 
 @dataclass(frozen=True)
@@ -89,7 +89,9 @@ def daily_refresh(
     verify_row_counts(spark, expected_counts, layout)
 
     orders, items = staging.register_staging_views(
-        spark, read_table(spark, layout.orders, orders_buckets), read_table(spark, layout.order_items, items_buckets)
+        spark,
+        orders_buckets.table if orders_buckets else stored_relation(layout.orders),
+        items_buckets.table if items_buckets else stored_relation(layout.order_items),
     )
     staged = {"orders": orders, "order_items": items}
     built = {}

@@ -26,11 +26,11 @@ def stage_order_items(items: DataFrame) -> DataFrame:
     return items.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in PUBLISHED_ITEMS_SCHEMA.fields])
 
 
-def register_staging_views(spark: SparkSession, orders: DataFrame, items: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Publish both staging views by name and return them as read through the views."""
+def register_staging_views(spark: SparkSession, orders: str, items: str) -> tuple[DataFrame, DataFrame]:
+    """Create both staging views over the published tables (see :func:`publish_view`) and return them."""
     return (
-        publish_view(spark, STAGED_ORDERS_VIEW, stage_orders(orders)),
-        publish_view(spark, STAGED_ITEMS_VIEW, stage_order_items(items)),
+        publish_view(spark, STAGED_ORDERS_VIEW, orders, STAGED_ORDERS_SCHEMA),
+        publish_view(spark, STAGED_ITEMS_VIEW, items, PUBLISHED_ITEMS_SCHEMA),
     )
 
 

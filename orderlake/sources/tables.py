@@ -68,13 +68,20 @@ def count_stored(spark: SparkSession, path: str) -> int:
     return int(spark.read.parquet(path).count())
 
 
-def publish_view(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
-    """Register ``df`` as a named view that stores no rows and return it by name.
+def stored_relation(path: str) -> str:
+    """The Parquet table at ``path`` as SQL names it."""
+    return f"parquet.`{path.replace('`', '``')}`"
 
-    Reading the view re-reads its sources, so it always shows their current
-    contents.
+
+def publish_view(spark: SparkSession, name: str, relation: str, schema: T.StructType) -> DataFrame:
+    """Create the catalog view ``name`` with the columns of ``schema``, cast, over ``relation``; return it by name.
+
+    ``relation`` is a catalog table or a :func:`stored_relation`. The view
+    stores no rows: each read looks its table up anew, so it shows the current
+    contents after the table was replaced, in any session of the catalog.
     """
-    df.createOrReplaceTempView(name)
+    columns = ", ".join(f"CAST(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`" for f in schema.fields)
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT {columns} FROM {relation}")
     return spark.table(name)
 
 

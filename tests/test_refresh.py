@@ -122,3 +122,27 @@ def test_command_line_exit_status(spark, tiny_root):
     out = folder + "/job"
     assert main(["job", "delivery_performance", "--root", tiny_root, "--out", out]) == 0
     assert_same_rows(spark_rows(spark.read.parquet(out)), spark_rows(jobs.delivery_performance_job(spark, tiny_root)))
+
+
+def test_staging_view_follows_its_replaced_table(spark, tiny_root, tmp_path):
+    from orderlake.plans import staging
+    from orderlake.sources.tables import stored_relation, write_table
+
+    orders, items = jobs.published_orders(spark, tiny_root), jobs.published_items(spark, tiny_root)
+    paths = [str(tmp_path / "orders"), str(tmp_path / "items")]
+    write_table(orders.limit(3), paths[0])
+    write_table(items, paths[1])
+    staging.register_staging_views(spark, *map(stored_relation, paths))
+    assert spark.table("stg_orders").count() == 3
+    write_table(orders, paths[0])
+    assert spark.table("stg_orders").count() == orders.count()
+    assert spark.sql("SELECT count(price) FROM stg_order_items").first()[0] == items.where("price IS NOT NULL").count()
+
+
+def test_command_line_job_fails_with_its_report(spark, tiny_root, tmp_path, monkeypatch):
+    from orderlake import __main__ as cli
+
+    monkeypatch.setattr(cli, "build_session", lambda name: spark)
+    out = str(tmp_path / "report")
+    failed = jobs.quality_report_job(spark, tiny_root).where("status = 'fail'").count()
+    assert cli.main(["job", "quality_report", "--root", tiny_root, "--out", out]) == int(failed > 0) == 1
