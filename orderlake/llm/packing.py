@@ -3,9 +3,9 @@
 Texts longer than a sequence are cut into full pieces, which fill a sequence
 each. All other pieces are dealt into groups of bounded size. A group is
 packed by best fit, longest piece first. The search then works on its
-underfull sequences: it moves pieces, exchanges one for one, or two for one,
-out of the least full sequence, taking only steps that raise the sum of
-squared fills, until sequences fall empty. Pieces of sequences that still have
+underfull sequences: it moves pieces between them or exchanges one for one or
+two for one, taking only steps that raise the sum of squared fills, until
+sequences fall empty. Pieces of sequences that still have
 room go on to a next level with fewer groups, so room left over in one group
 is filled from others.
 """
@@ -83,24 +83,18 @@ def best_fit(lengths: list[int], capacity: int) -> list[list[int]]:
 
 
 def improve(bins: list[list[int]], lengths: list[int], capacity: int) -> list[list[int]]:
-    """``bins`` after the local search; each step moves tokens from the least full bin to a fuller one."""
-    bins = sorted(bins, key=lambda b: sum(lengths[i] for i in b))
-    done: list[list[int]] = []
-    while len(bins) > 1:
-        room = capacity * len(bins) - sum(lengths[i] for b in bins for i in b)
-        if room < capacity:  # no bin can fall empty
+    """``bins`` after the local search, which ends when no step is left or no bin can fall empty any more."""
+    fill = lambda b: sum(lengths[i] for i in b)
+    while capacity * len(bins) - sum(map(fill, bins)) >= capacity:
+        bins = sorted(bins, key=fill)
+        if not any(_step(donor, [b for b in bins if b is not donor], lengths, capacity) for donor in bins):
             break
-        donor, others = bins[0], bins[1:]
-        while donor and _step(donor, others, lengths, capacity):
-            pass
-        if donor:
-            done.append(donor)
-        bins = sorted(others, key=lambda b: sum(lengths[i] for i in b))
-    return done + bins
+        bins = [b for b in bins if b]
+    return bins
 
 
 def _step(donor: list[int], others: list[list[int]], lengths: list[int], capacity: int) -> bool:
-    """Make the step that brings the most tokens from ``donor`` to a bin at least as full; False if there is none."""
+    """Make the step out of ``donor`` that moves the most tokens and raises the sum of squared fills; False if there is none."""
     best: tuple[int, list[int], list[int], list[int]] | None = None
     total = sum(lengths[i] for i in donor)
     giving = [([i], lengths[i]) for i in donor]
@@ -122,7 +116,7 @@ def _step(donor: list[int], others: list[list[int]], lengths: list[int], capacit
             if at == len(choices):
                 continue
             gain = size - choices[at][0]
-            if gain > 0 and fill + gain > total - gain and fill + gain >= total and (best is None or gain > best[0]):
+            if gain > 0 and fill + gain > total and (best is None or gain > best[0]):
                 best = gain, other, out, choices[at][1]
     if best is None:
         return False
