@@ -38,6 +38,8 @@ from orderlake.sources.raw import table_path
 COORDINATES = 64
 #: Sets in a block of the exact comparison; a task holds two blocks at a time.
 BLOCK = 192
+#: Bits of the filter that spares texts without candidates from being moved.
+FILTER_BITS = 1 << 24
 
 _FACTORS = mix(np.arange(1, COORDINATES + 1, dtype=np.uint64)) | np.uint64(1)
 
@@ -182,7 +184,7 @@ def _links(work: Workspace, source: DataFrame, signed: DataFrame, width: int, pe
     )
     wanted = led.select(F.col("set_id").alias("doc_id")).distinct()
     sets = work.keep(
-        source.join(wanted, "doc_id", "left_semi").mapInArrow(lambda b: _sets(b, width), "set_id long, shingles binary"),
+        _likely(source, wanted).join(wanted, "doc_id", "left_semi").mapInArrow(lambda b: _sets(b, width), "set_id long, shingles binary"),
         "shingles",
     )
     return work.keep(
@@ -191,6 +193,19 @@ def _links(work: Workspace, source: DataFrame, signed: DataFrame, width: int, pe
     )
 
 
+def _likely(source: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows of ``source`` whose doc_id is in ``wanted``, and a few others, found without moving texts.
+
+    Ids are marked in a bitmap of ``FILTER_BITS`` bits, which is broadcast: a
+    table of at most ``FILTER_BITS`` / 64 rows, however many ids there are.
+    """
+    bit = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS))
+    word, mask = F.shiftright(bit, 6), F.expr("shiftleft(1L, cast(__bit % 64 AS int))")
+    bitmap = wanted.select(bit.alias("__bit"), word.alias("__word")).groupBy("__word").agg(F.bit_or(mask).alias("__mask"))
+    marked = source.select("*", bit.alias("__bit"), word.alias("__word")).join(F.broadcast(bitmap), "__word")
+    return marked.where(F.col("__mask").bitwiseAND(mask) != 0).select(source.columns)
+
+
 def _shared_coordinates(work: Workspace, postings: DataFrame, matches: int, name: str) -> DataFrame:
     """Per set with at least ``matches`` coordinates that another set has too: these, the rarest first."""
     counts = work.keep(postings.groupBy("coordinate").agg(F.count(F.lit(1)).alias("uses")).where("uses > 1"), f"{name}-counts")
