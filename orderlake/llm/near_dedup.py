@@ -184,7 +184,7 @@ def _links(work: Workspace, source: DataFrame, signed: DataFrame, width: int, pe
     )
     wanted = led.select(F.col("set_id").alias("doc_id")).distinct()
     sets = work.keep(
-        _likely(source, wanted).join(wanted, "doc_id", "left_semi").mapInArrow(lambda b: _sets(b, width), "set_id long, shingles binary"),
+        _likely(source, wanted).mapInArrow(lambda b: _sets(b, width), "set_id long, shingles binary"),
         "shingles",
     )
     return work.keep(
@@ -196,6 +196,7 @@ def _links(work: Workspace, source: DataFrame, signed: DataFrame, width: int, pe
 def _likely(source: DataFrame, wanted: DataFrame) -> DataFrame:
     """The rows of ``source`` whose doc_id is in ``wanted``, and a few others, found without moving texts.
 
+    The join that uses the rows leaves the others out.
     Ids are marked in a bitmap of ``FILTER_BITS`` bits, which is broadcast: a
     table of at most ``FILTER_BITS`` / 64 rows, however many ids there are.
     """
