@@ -25,15 +25,17 @@ from orderlake.llm.workspace import Workspace
 from orderlake.sources.raw import table_path
 
 KINDS = ("email", "ip", "card", "phone")
+# The strict definitions are [A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+ for addresses and four numbers joined by
+# dots for IPv4. They are written so that a long run of letters or digits is read once, not again from each of its
+# characters: an address pattern takes whole runs, and those without an @ are left out.
 _STRICT = {
-    "email": re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+"),
-    "ip": re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"),
+    "email": re.compile(r"[A-Za-z0-9._%+-]++(?:@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++)?"),
+    "ip": re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"),
     "card": re.compile(r"[0-9]([\x20-]?[0-9])+"),
     "phone": re.compile(r"\+[0-9][\x20().0-9-]+[0-9]"),
 }
-_ADDRESS_CHARACTERS = re.compile(r"[A-Za-z0-9._%+@-]+")
 _LOOSE = {
-    "email": re.compile(r"[\w.+-]+ ?[(\[{]at[)\]}] ?[\w-]+(?: ?(?:\.|[(\[{]dot[)\]}]) ?[\w-]+)+", re.IGNORECASE),
+    "email": re.compile(r"(?<![\w.+-])[\w.+-]++ ?[(\[{]at[)\]}] ?[\w-]+(?: ?(?:\.|[(\[{]dot[)\]}]) ?[\w-]+)+", re.IGNORECASE),
     "ip": re.compile(r"(?<![\w:.])(?:[0-9A-Fa-f]{1,4}:){7}[0-9A-Fa-f]{1,4}(?![\w:])"),
     "phone": re.compile(r"(?<![\w.+-])(?:\(0?[0-9]{2,4}\)|0?[0-9]{2,4})(?:[ ./-][0-9]{2,4}){2,4}(?![\w-])"),
 }
@@ -69,9 +71,7 @@ def strict_spans(text: str) -> tuple[list[tuple[int, int, int]], list[tuple[int,
     """(start, kind, end) of the strict matches, and of the matches that failed their kind's check."""
     found, failed = [], []
     if "@" in text:
-        # An address keeps to one run of these characters, so runs without an @ need no search.
-        for chunk in (run for run in _ADDRESS_CHARACTERS.finditer(text) if "@" in run[0]):
-            found += [(m.start(), 0, m.end()) for m in _STRICT["email"].finditer(text, chunk.start(), chunk.end())]
+        found += [(m.start(), 0, m.end()) for m in _STRICT["email"].finditer(text) if "@" in m[0]]
     for kind in (1, 2, 3):
         name = KINDS[kind]
         for m in _STRICT[name].finditer(text):

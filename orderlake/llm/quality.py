@@ -43,7 +43,7 @@ BASE_RULES = (
 RULES = (
     *BASE_RULES,
     Rule("mostly symbols", "5 * n_symbols > n_words"),
-    Rule("mostly repeated lines", r"2 * n_dup_lines > regexp_count(text, '[^\\n]*[^\\x20\\x09-\\x0D][^\\n]*')"),
+    Rule("mostly repeated lines", r"2 * n_dup_lines > regexp_count(text, '(?dm)^[\\x20\\x09\\x0B-\\x0D]*+[^\\x20\\x09-\\x0D]')"),
     Rule("word length", "word_chars < 2 * n_words OR word_chars > 20 * n_words"),
     Rule("stuttering", r"5 * regexp_count(text, '(?<![^\\x20\\x09-\\x0D])([^\\x20\\x09-\\x0D]+)[\\x20\\x09-\\x0D]+\\1(?![^\\x20\\x09-\\x0D])') > n_words"),
     Rule("mostly capitals", r"2 * regexp_count(text, '\\p{Lu}') > word_chars"),

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import random
 import re
 from collections import Counter
 
@@ -81,6 +82,19 @@ def test_personal_data_spans(spark):
     assert [s for s in got[0] if s[1]] == [("email", True), ("ip", True), ("phone", True), ("card", True)]
 
 
+def test_strict_spans_follow_the_plain_definitions_and_read_long_runs_once():
+    plain = {0: re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+"), 1: re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")}
+    made_up = random.Random(3)
+    for _ in range(5000):
+        text = "".join(made_up.choice("aB12..@-_ +") for _ in range(30))
+        expected = sorted((m.start(), kind, m.end()) for kind, pattern in plain.items() for m in pattern.finditer(text))
+        found, failed = personal_data.strict_spans(text)
+        assert [s for s in sorted(found + failed) if s[1] < 2] == expected
+    # Reading these from each of their characters anew would take many minutes.
+    for run in ("1" * 1_000_000, "a" * 1_000_000 + "@", "a" * 1_000_000 + " (at) b"):
+        assert not [s for s in personal_data.candidate_spans(run) if s["strict"]]
+
+
 def test_personal_data_query_digests(spark, small_root):
     texts = {r.doc_id: r.text or "" for r in spark.read.parquet(f"{small_root}/documents.parquet").collect()}
     for r in personal_data.personal_data_query(spark, small_root).collect():
