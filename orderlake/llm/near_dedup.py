@@ -8,10 +8,12 @@
 3. Prefix and skip merging: two sets that share at least m of their shared
    coordinates also share one of the (count - m + 1) rarest, so only those
    are merged and the long lists of common values are skipped.
-4. Every posting list is led by one of its sets. The sets led by one leader
-   are compared exactly, in blocks, by matrix products of their shingles. A
-   block pair returns one link per set at most, a spanning forest of its
-   links, never the pairs themselves.
+4. Every posting list is led by one of its sets. Where a leader has many sets,
+   each is first compared with the leader alone. Those that are linked to it
+   need no comparison among themselves, so the work on a large family of
+   copies grows with its size. All other pairs are compared exactly, in
+   blocks, by matrix products of their shingles. A block pair returns one link
+   per set at most, a spanning forest of its links, never the pairs themselves.
 5. Connected components of these links are the groups of near duplicates.
 
 A pair exactly at the similarity misses step 2 with a chance below 1e-5; above
@@ -125,6 +127,18 @@ def _forest(table: pa.Table, percent: int) -> pa.Table:
     return pa.table({"a": pa.array(ids[linked], pa.int64()), "b": pa.array(ids[label[linked]], pa.int64())})
 
 
+def _near_leader(leader: int, table: pa.Table, percent: int) -> pa.Table:
+    """Which of the table's sets reach the similarity with the leader's, which is among them."""
+    ids = table.column("set_id").to_numpy()
+    sets = [np.frombuffer(s, dtype=np.uint64) for s in table.column("shingles").to_pylist()]
+    own = sets[int(np.flatnonzero(ids == leader)[0])]
+    sizes = np.array([len(s) for s in sets])
+    common = np.add.reduceat(np.isin(np.concatenate(sets), own).astype(np.int64), np.cumsum(sizes) - sizes)
+    near = 100 * common >= percent * (sizes + len(own) - common)
+    others = ids != leader
+    return pa.table({"leader": np.full(int(others.sum()), leader), "set_id": ids[others], "near": near[others]})
+
+
 def near_duplicates(
     docs: DataFrame, doc_id: str = "doc_id", text: str = "text", width: int = 5, percent: int = 80
 ) -> DataFrame:
@@ -174,25 +188,43 @@ def _links(work: Workspace, source: DataFrame, signed: DataFrame, width: int, pe
     leaders = work.keep(merged.groupBy("coordinate").agg(leader.alias("leader"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n"), "leaders")
     led = work.keep(merged.join(leaders, "coordinate").select("leader", "set_id").distinct(), "led")
 
-    blocks = led.groupBy("leader").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks")).checkpoint()
-    own = F.pmod(F.xxhash64("set_id", "leader"), F.col("blocks")).cast("int")
-    others = F.sequence(F.lit(0), F.col("blocks") - 1)
-    placed = (
-        led.join(blocks, "leader")
-        .select("leader", "set_id", own.alias("own"), F.explode(others).alias("other"))
-        .select("leader", "set_id", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
-    )
     wanted = led.select(F.col("set_id").alias("doc_id")).distinct()
     sets = work.keep(
         _likely(source, wanted).mapInArrow(lambda b: _sets(b, width), "set_id long, shingles binary"),
         "shingles",
     )
-    return work.keep(
-        placed.join(sets, "set_id").groupBy("leader", "i", "j").applyInArrow(lambda t: _forest(t, percent), "a long, b long").distinct(),
-        "links",
+    blocks = led.groupBy("leader").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks")).checkpoint()
+    stars = work.keep(_stars(led, blocks, sets, percent), "stars")
+    small = led.join(blocks.where("blocks = 1"), "leader").select("leader", "set_id", F.lit(0).alias("i"), F.lit(0).alias("j"))
+    compared = small.union(_block_pairs(stars)).join(sets, "set_id").groupBy("leader", "i", "j").applyInArrow(lambda t: _forest(t, percent), "a long, b long")
+    return work.keep(compared.union(stars.where("near").select("set_id", "leader")).distinct(), "links")
+
+
+def _stars(led: DataFrame, blocks: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Per leader of several blocks and set it leads: leader, set_id, near. The leader's set is sent to each of its blocks."""
+    large = blocks.where("blocks > 1")
+    block = F.pmod(F.xxhash64("set_id", "leader"), F.col("blocks")).cast("int")
+    members = led.where("set_id != leader").join(large, "leader").select("leader", "set_id", block.alias("block"))
+    leaders = large.select("leader", F.col("leader").alias("set_id"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"))
+    return members.union(leaders).join(sets, "set_id").groupBy("leader", "block").applyInArrow(
+        lambda key, table: _near_leader(key[0].as_py(), table, percent), "leader long, set_id long, near boolean"
     )
 
 
+def _block_pairs(stars: DataFrame) -> DataFrame:
+    """leader, set_id, i, j: sets dealt to block pairs so that each one not near its leader meets all others of that leader.
+
+    Blocks of sets that are not near come first; two blocks of near sets make no pair.
+    """
+    in_blocks = lambda which: F.ceil(F.count_if(which) / BLOCK).cast("int")
+    sizes = stars.groupBy("leader").agg(in_blocks(~F.col("near")).alias("apart"), in_blocks(F.col("near")).alias("close")).where("apart > 0")
+    place = lambda n: F.pmod(F.xxhash64("set_id", "leader"), F.greatest(F.col(n), F.lit(1))).cast("int")
+    own = F.when(F.col("near"), F.col("apart") + place("close")).otherwise(place("apart"))
+    last = F.when(F.col("near"), F.col("apart")).otherwise(F.col("apart") + F.col("close")) - 1
+    dealt = stars.join(sizes, "leader").select("leader", "set_id", own.alias("own"), F.explode(F.sequence(F.lit(0), last)).alias("other"))
+    return dealt.select("leader", "set_id", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
+
+
 def _likely(source: DataFrame, wanted: DataFrame) -> DataFrame:
     """The rows of ``source`` whose doc_id is in ``wanted``, and a few others, found without moving texts.
 

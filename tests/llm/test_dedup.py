@@ -7,6 +7,7 @@ from collections import defaultdict
 
 import pytest
 
+from orderlake.llm import near_dedup
 from orderlake.llm.exact_dedup import exact_duplicates, exact_duplicates_query
 from orderlake.llm.near_dedup import near_duplicates, near_duplicates_query
 
@@ -88,3 +89,14 @@ def test_large_family_of_edited_copies_needs_several_blocks(spark):
     docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
     got = {r.doc_id: r.component_id for r in near_duplicates(docs, width=3, percent=85).collect()}
     assert got == brute_force_components(texts, 3, 85)
+
+
+def test_chains_of_links_survive_when_few_sets_are_near_their_leader(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "BLOCK", 4)  # so that small groups take several blocks
+    # Each text moves on by four words, so only neighbours are linked; every tenth link is missing.
+    texts = {i: " ".join(f"w{k}" for k in range(4 * i + 40 * (i // 10), 4 * i + 40 * (i // 10) + 150)) for i in range(60)}
+    texts |= {100 + i: texts[7].replace(f"w{60 + i} ", f"x{i} ") for i in range(30)}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    got = {r.doc_id: r.component_id for r in near_duplicates(docs, width=3, percent=85).collect()}
+    expected = brute_force_components(texts, 3, 85)
+    assert got == expected and 1 < len(set(expected.values())) < 10
