@@ -23,7 +23,7 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressor, LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlake.functions.numbers import rounded_ratio
@@ -57,12 +57,18 @@ FEATURES = (
 def order_features(orders: DataFrame, items: DataFrame) -> DataFrame:
     """Per published order with a non-NULL id: purchase-time features and the delivery outcome columns.
 
-    Seller volume comes from one aggregation over all lines; line features
-    from one aggregation per order; both join the orders by key.
+    Seller volume counts the seller's lines of orders purchased on earlier days,
+    which is what is known at purchase; it comes from line counts per seller and
+    day. Line features come from one aggregation per order.
     """
-    seller_lines = items.groupBy(F.col("seller_id").alias("__seller")).agg(F.count(F.lit(1)).alias("__seller_lines"))
-    lines = items.where(F.col("order_id").isNotNull())
-    lines = lines.join(seller_lines, lines["seller_id"].eqNullSafe(seller_lines["__seller"]), "left")
+    days = orders.where(F.col("order_id").isNotNull()).select("order_id", F.to_date(PURCHASED).alias("__day"))
+    lines = items.where(F.col("order_id").isNotNull()).join(days, "order_id", "left")
+    earlier = Window.partitionBy("seller_id").orderBy("__day").rowsBetween(Window.unboundedPreceding, -1)
+    dated = lines.where(F.col("__day").isNotNull()).groupBy("seller_id", "__day").agg(F.count(F.lit(1)).alias("__n"))
+    volume = dated.select(
+        F.col("seller_id").alias("__seller"), F.col("__day").alias("__on"), F.coalesce(F.sum("__n").over(earlier), F.lit(0)).alias("__seller_lines")
+    )
+    lines = lines.join(volume, lines["seller_id"].eqNullSafe(volume["__seller"]) & (lines["__day"] == volume["__on"]), "left")
     per_order = lines.groupBy("order_id").agg(
         F.count(F.lit(1)).alias("line_count"),
         F.count_distinct("seller_id").alias("seller_count"),

@@ -96,3 +96,17 @@ def test_segments_explain_most_of_the_spread(spark, inputs):
     total = ((z - z.mean(axis=0)) ** 2).sum()
     within = sum(((z[seg["segment"] == s] - z[seg["segment"] == s].mean(axis=0)) ** 2).sum() for s in seg["segment"].unique())
     assert 1 - within / total >= 0.5
+
+
+def test_seller_volume_counts_earlier_orders_only(spark):
+    orders = spark.sql(
+        """SELECT id AS order_id, 'delivered' AS order_status, to_timestamp_ntz(bought) AS order_purchase_timestamp,
+        to_timestamp_ntz(bought) AS order_delivered_customer_date, to_timestamp_ntz(bought) AS order_estimated_delivery_date
+        FROM VALUES ('a', '2024-01-01 09:00:00'), ('b', '2024-01-02 09:00:00'), ('c', '2024-01-02 10:00:00'), ('d', '2024-01-05 09:00:00'), ('e', NULL) AS t(id, bought)"""
+    )
+    items = spark.sql(
+        """SELECT id AS order_id, seller AS seller_id, 'p' AS product_id, 1.00BD AS price, 1.00BD AS freight_value, to_timestamp_ntz('2024-01-09') AS shipping_limit_date
+        FROM VALUES ('a', 's'), ('a', 's'), ('b', 's'), ('c', 's'), ('c', 't'), ('d', 's'), ('e', 's'), ('lost', 's') AS t(id, seller)"""
+    )
+    got = {r.order_id: (r.min_seller_lines, r.max_seller_lines) for r in models.order_features(orders, items).collect()}
+    assert got == {"a": (0, 0), "b": (2, 2), "c": (0, 2), "d": (4, 4), "e": (0, 0)}
