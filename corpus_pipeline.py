@@ -8,7 +8,8 @@ return the columns of documents.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from orderlake.llm.exact_dedup import exact_duplicates
 from orderlake.llm.mixing import mix_sources, take_words
@@ -19,10 +20,17 @@ from orderlake.llm.workspace import Workspace
 from orderlake.sources.raw import table_path
 
 
-def _without_dropped(docs: DataFrame, decisions: DataFrame) -> DataFrame:
-    """``docs`` without the ids that ``decisions`` keeps no row of. Rows without doc_id stay, as no decision can name them."""
-    dropped = decisions.where("doc_id IS NOT NULL").groupBy("doc_id").agg({"kept": "max"}).where("NOT `max(kept)`")
-    return docs.join(dropped.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+def _numbered(docs: DataFrame, name: str) -> DataFrame:
+    """``docs`` stored with a number of its own per row, as rows may repeat a doc_id or have none."""
+    return Workspace(docs.sparkSession, name).keep(docs.withColumn("__row", F.monotonically_increasing_id()), "documents")
+
+
+def _one_per_group(numbered: DataFrame, groups: DataFrame, order: Column) -> DataFrame:
+    """``numbered`` with one row of each group (__row, group): the last by ``order``, NULL being the first. Rows in no group stay."""
+    last = F.max(F.struct(order.alias("order"), "__row"))["__row"]
+    kept = groups.join(numbered.select("__row", "doc_id"), "__row").groupBy("group").agg(last.alias("__row"))
+    dropped = groups.join(kept, "__row", "left_anti").select("__row")
+    return numbered.join(dropped, "__row", "left_anti").drop("__row")
 
 
 def drop_poor_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -31,18 +39,25 @@ def drop_poor_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of equal texts."""
-    return _without_dropped(docs, exact_duplicates(docs))
+    """One row of each group of equal texts, that with the largest doc_id."""
+    numbered = _numbered(docs, "exact-dedup")
+    copies = exact_duplicates(numbered, doc_id="__row").where("group_size > 1")
+    return _one_per_group(numbered, copies.select(F.col("doc_id").alias("__row"), F.col("keep_id").alias("group")), F.col("doc_id"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group linked by five-word shingles at a similarity of 0.8 or more."""
-    return _without_dropped(docs, near_duplicates(docs, width=5, percent=80))
+    """One row of each group linked by five-word shingles at a similarity of 0.8 or more, that with the smallest doc_id."""
+    numbered = _numbered(docs, "near-dedup")
+    linked = near_duplicates(numbered, doc_id="__row", width=5, percent=80)
+    # The complement reverses the order of ids and leaves NULL first.
+    return _one_per_group(numbered, linked.select(F.col("doc_id").alias("__row"), F.col("component_id").alias("group")), F.bitwise_not("doc_id"))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents repeated, cut or left out so that sources reach their target weights."""
-    return take_words(docs, mix_sources(docs))
+    # Different texts may share a doc_id or have none, so the mix knows them by id and text.
+    keyed = docs.withColumns({"__id": F.col("doc_id"), "doc_id": F.xxhash64("doc_id", "text")})
+    return take_words(keyed, mix_sources(keyed)).withColumn("doc_id", F.col("__id")).select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -138,3 +138,22 @@ def test_pipeline_stages_keep_the_columns_of_documents(spark, odd_root):
         assert out.count() == 0, name
         if name != "packing":
             assert out.columns == docs.columns
+
+
+def test_dedup_stages_keep_one_row_of_repeated_rows_and_of_rows_without_id(spark):
+    words = [f"w{i}" for i in range(60)]
+    long, near = " ".join(words), " ".join([*words[:-1], "end"])
+    rows = [(1, "twice"), (1, "twice"), (None, "no id"), (None, "no id"), (2, "TWICE"), (3, "once"), (3, "other text"), (None, long), (7, near), (7, near), (9, long)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    ordered = lambda df: sorted(((r.doc_id, r.text) for r in df.collect()), key=str)
+    exact = corpus_pipeline.drop_exact_copies(spark, docs, "")
+    assert ordered(exact) == sorted([(2, "TWICE"), (None, "no id"), (3, "once"), (3, "other text"), (7, near), (9, long)], key=str)
+    assert ordered(corpus_pipeline.drop_near_copies(spark, docs, "")) == sorted([(1, "twice"), (None, "no id"), (3, "once"), (3, "other text"), (7, near)], key=str)
+
+
+def test_mix_stage_takes_each_text_by_its_own_amount(spark):
+    # Sources weigh 1 and 2 in turn; a has most words, so b is repeated as often as allowed.
+    rows = [(None, "a " * 2000, "a"), (5, "b " * 100, "b"), (5, "c " * 10, "b"), (None, "d " * 50, "b")]
+    mixed = corpus_pipeline.mix_to_weights(spark, spark.createDataFrame(rows, "doc_id long, text string, source string"), "").collect()
+    taken = {word: sum(r.text.split().count(word) for r in mixed) for word in "abcd"}
+    assert (taken["b"], taken["c"], taken["d"]) == (300, 30, 150) and {r.doc_id for r in mixed if "b" in r.text} == {5}
