@@ -1,4 +1,11 @@
-"""Texts of common licences and the one-line notices that stand for longer ones, by SPDX identifier."""
+"""Texts of common licences and the one-line notices that stand for longer ones, by SPDX identifier.
+
+Longer texts are files of the folder known_licences. The text of a GNU licence
+is the same whether later versions are allowed or not; it goes by the
+identifier that ends in "only".
+"""
+
+from importlib.resources import files
 
 _WARRANTY_BSD = """THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES,
 INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE
@@ -43,8 +50,16 @@ OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR
 products derived from this software without specific prior written permission.
 """
     + _WARRANTY_BSD,
+    **{
+        file.name.removesuffix(".txt"): file.read_text(encoding="utf-8")
+        for file in sorted(files("orderlake.llm").joinpath("known_licences").iterdir(), key=lambda file: file.name)
+        if file.name.endswith(".txt")
+    },
 }
 
+#: Ends the terms of a licence; copies may leave out the advice that follows.
+END_OF_TERMS = "END OF TERMS AND CONDITIONS"
+
 #: Sentences by which a text names its licence.
 LICENCE_NOTICES = {
     "Licensed under the Apache License, Version 2.0.": "Apache-2.0",

@@ -1,7 +1,7 @@
 """Licence scans by canonical digests.
 
 A text is brought to a canonical form, so that copies of one licence agree
-whatever their case, punctuation, line breaks, copyright lines or spelling.
+whatever their case, punctuation, line breaks, title, copyright lines or spelling.
 The digest of the entire canonical text is then joined to those of known
 licences. Lines are texts of their own: a line that names a licence is found
 in the same way, among the known notices.
@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.llm.licence_texts import LICENCE_NOTICES, LICENCE_TEXTS
+from orderlake.llm.licence_texts import END_OF_TERMS, LICENCE_NOTICES, LICENCE_TEXTS
 from orderlake.sources.raw import table_path
 
 #: Spellings that count as equal.
@@ -26,13 +26,23 @@ EQUIVALENT_SPELLINGS = {
     "favour": "favor",
     "copyright holder s": "copyright holders",
     "and or": "or",
+    "https": "http",
+    # Former addresses of the Free Software Foundation, which older copies of its licences give.
+    "59 temple place suite 330 boston ma 02111 1307": "51 franklin street fifth floor boston ma 02110 1301",
+    "675 mass ave cambridge ma 02139": "51 franklin street fifth floor boston ma 02110 1301",
 }
 
+# Lines, in lower case and from their first letter, digit or sign on, and list numbers that copies of one licence have or lack.
+_COPYRIGHT = r"(?:copyright(?= *(?:\(c\)|©|[0-9\[{<]))|©|\(c\)).*"
+_CLAUSES = r"(?:(?:[0-4]|zero|two|three|four)[ -]clause|new|revised|modified|simplified)"
+_TITLE = rf"(?:the )?(?:{_CLAUSES} )?(?:mit|expat|isc|0?bsd)(?:[ -]{_CLAUSES})?(?: \W?{_CLAUSES}\W?)? licen[cs]e(?: \((?:mit|expat|isc|0?bsd)[a-z0-9 -]*\))?"
+_OPTIONAL = rf"(?m)^[^\p{{L}}\p{{N}}\n©]*(?:{_COPYRIGHT}|(?:{_TITLE}|all rights reserved)[^\p{{L}}\p{{N}}\n]*)$|^[ \t]*[0-9][.)](?=[ \t])"
+
 
 def canonical(text: Column) -> Column:
-    """``text`` in lower case without copyright lines, punctuation and repeated white space, in one spelling."""
+    """``text`` in lower case without titles, copyright lines, list numbers, punctuation and repeated white space, in one spelling."""
     # The lines of a copyright statement start with the word or the sign; other lines that speak of copyright stay.
-    lines = F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), r"(?m)^[^\p{L}\p{N}\n©]*(?:copyright(?= *(?:\(c\)|©|[0-9]))|©|\(c\)).*$", "")
+    lines = F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), _OPTIONAL, "")
     out = F.trim(F.regexp_replace(lines, r"[^\p{L}\p{N}]+", " "))
     for spelling, usual in EQUIVALENT_SPELLINGS.items():
         out = F.replace(out, F.lit(spelling), F.lit(usual))
@@ -53,13 +63,14 @@ def scan_licences(docs: DataFrame, texts: dict[str, str] = LICENCE_TEXTS, notice
     """One row per row of ``docs`` (doc_id, text): doc_id, digest, licence, notices.
 
     ``licence`` is the known licence (identifier to text in ``texts``) that the
-    entire text equals in canonical form, or NULL. ``notices`` lists, sorted,
-    the licences named by lines that equal a known notice. NULL text is empty
-    and matches nothing. Rows that repeat a doc_id share their notices; a row
-    without doc_id has none.
+    entire text equals in canonical form, or NULL; what follows the end of its
+    terms may be missing. ``notices`` lists, sorted, the licences named by lines
+    that equal a known notice. NULL text is empty and matches nothing. Rows that
+    repeat a doc_id share their notices; a row without doc_id has none.
     """
     spark = docs.sparkSession
-    licences = known_digests(spark, {text: name for name, text in texts.items()}, "licence")
+    terms = {text[: text.index(END_OF_TERMS) + len(END_OF_TERMS)]: name for name, text in texts.items() if END_OF_TERMS in text}
+    licences = known_digests(spark, {text: name for name, text in texts.items()} | terms, "licence")
     named = known_digests(spark, notices, "notice")
     # Every notice has this stem in canonical form, so other lines need no digest.
     lines = F.filter(F.split("text", "\n"), lambda line: F.lower(line).rlike("licen[cs]"))

@@ -68,6 +68,27 @@ def test_licences_match_whatever_their_case_spelling_or_copyright_line(spark):
     assert got == {1: ("MIT", []), 2: ("BSD-3-Clause", []), 3: (None, []), 4: (None, ["MIT"]), 5: (None, [])}
 
 
+def test_longer_licences_and_copies_with_titles_are_known(spark):
+    apache, gpl = LICENCE_TEXTS["Apache-2.0"], LICENCE_TEXTS["GPL-2.0-only"]
+    bsd = LICENCE_TEXTS["BSD-3-Clause"]
+    for number in "123":
+        bsd = bsd.replace(f"{number}. ", "* ")
+    held = "Copyright (c) 2020 A. Person\nAll rights reserved.\n\n"
+    rows = [
+        ("MIT", "The MIT License (MIT)\n\n" + held + LICENCE_TEXTS["MIT"]),
+        ("ISC", "# ISC License\n" + LICENCE_TEXTS["ISC"]),
+        ("BSD-3-Clause", "BSD 3-Clause License\n\n" + held + bsd),
+        ("BSD-2-Clause", 'BSD 2-Clause "Simplified" License\n' + LICENCE_TEXTS["BSD-2-Clause"]),
+        ("Apache-2.0", apache.replace("[yyyy] [name of copyright owner]", "2020 A. Person")),
+        ("Apache-2.0", apache[: apache.index("APPENDIX")]),
+        ("GPL-2.0-only", gpl.replace("51 Franklin Street, Fifth Floor, Boston, MA 02110-1301", "59 Temple Place, Suite 330, Boston, MA  02111-1307")),
+        *((name, LICENCE_TEXTS[name]) for name in ("GPL-3.0-only", "LGPL-2.1-only", "LGPL-3.0-only", "MPL-2.0", "CC0-1.0")),
+        (None, "MIT License"),
+    ]
+    docs = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(rows)], "doc_id long, text string")
+    assert [r.licence for r in licences.scan_licences(docs).orderBy("doc_id").collect()] == [name for name, _ in rows]
+
+
 def test_personal_data_spans(spark):
     # All addresses and numbers here are made up for the test.
     text = "é a.b@mail.example.com, 10.0.0.256 and 10.0.0.1; +1 (555) 010-0199. Card 4111 1111 1111 1111 not 4111 1111 1111 1112"
