@@ -122,12 +122,28 @@ def test_every_speaker_gets_their_side(spark):
     turns = [(1, 0, "system", "Be kind."), (1, 1, "ann", "Hé"), (1, 2, "bob", "Yo"), (1, 2, "bob", "Yo"), (1, 3, "ann", None), (1, 300, None, "late"), (None, 0, "ann", "lost"), (None, 0, "cy", "lost")]
     rows = rotate_perspectives(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")).collect()
     sides = {(r.conv_id, r.part, r.speaker): r for r in rows}
-    assert set(sides) == {(1, 0, "ann"), (1, 0, "bob"), (1, 1, "unknown"), (None, 0, "ann"), (None, 0, "cy")}
+    assert set(sides) == {(1, part, name) for part in (0, 1) for name in ("ann", "bob", "unknown")} | {(None, 0, "ann"), (None, 0, "cy")}
     ann = sides[1, 0, "ann"]
     assert ann.text == "<|system|>\nBe kind.<|end|>\n<|assistant|>\nHé<|end|>\n<|user name=bob|>\nYo<|end|>\n<|assistant|>\n<|end|>\n"
     assert [ann.text[m.start : m.end] for m in ann.mask] == ["Hé<|end|>\n", "<|end|>\n"]
 
 
+def test_later_parts_have_every_speaker_and_open_with_what_came_before(spark):
+    # An invented conversation in parts of four turns; cy speaks in the first part only.
+    roles = ["system", "cy", "ann", "bob", "ann", "bob", "ann", "bob", "ann"]
+    turns = [(1, i, role, f"t{i}") for i, role in enumerate(roles)] + [(1, None, "ann", "unnumbered")]
+    rows = rotate_perspectives(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string"), part_turns=4, lead_turns=2).collect()
+    sides = {(r.part, r.speaker): r for r in rows}
+    assert len(rows) == len(sides) == 12 and set(sides) == {(part, name) for part in (None, 0, 1, 2) for name in ("ann", "bob", "cy")}
+    last = sides[2, "ann"]
+    assert last.text == "<|system|>\nt0<|end|>\n<|assistant|>\nt6<|end|>\n<|user name=bob|>\nt7<|end|>\n<|assistant|>\nt8<|end|>\n"
+    assert [last.text[m.start : m.end] for m in last.mask] == ["t8<|end|>\n"] and last.n_turns == 1
+    assert sides[1, "cy"].mask == [] and "<|assistant|>\nt1" not in sides[2, "cy"].text
+    for name in ("ann", "bob", "cy"):
+        said = [sides[part, name].text[m.start : m.end] for part in (0, 1, 2) for m in sides[part, name].mask]
+        assert said == [f"t{i}<|end|>\n" for i, role in enumerate(roles) if role == name]
+
+
 def test_pipeline_stages_keep_the_columns_of_documents(spark, odd_root):
     docs = spark.read.parquet(f"{odd_root}/documents.parquet")
     packed = corpus_pipeline.run(spark, odd_root)
