@@ -13,6 +13,7 @@ is filled from others.
 from __future__ import annotations
 
 import os
+import random
 import zlib
 from bisect import bisect_right
 from collections.abc import Iterable, Iterator
@@ -32,6 +33,8 @@ CAPACITY = 4096
 GROUP_PIECES = 4096
 #: Underfull sequences the local search works on at a time.
 SEARCHED = 48
+#: Rounds in a row without an emptied sequence after which the search ends.
+IDLE_ROUNDS = 3
 #: Id put after a text's last token.
 END_ID = 1
 
@@ -93,6 +96,24 @@ def improve(bins: list[list[int]], lengths: list[int], capacity: int) -> list[li
     return bins
 
 
+def search(bins: list[list[int]], lengths: list[int], capacity: int, window: int = SEARCHED) -> list[list[int]]:
+    """``bins`` improved window after window, dealt anew each round, until rounds in a row empty none or no bin can fall empty."""
+    deal = random.Random(len(lengths))
+    fill = lambda b: sum(lengths[i] for i in b)
+    full, bins = [b for b in bins if fill(b) == capacity], sorted((b for b in bins if fill(b) < capacity), key=fill)
+    idle = turn = 0
+    while idle < IDLE_ROUNDS and capacity * len(bins) - sum(map(fill, bins)) >= capacity:
+        before = len(bins)
+        bins = [b for at in range(0, before, window) for b in improve(bins[at : at + window], lengths, capacity) if b]
+        idle, turn = 0 if len(bins) < before else idle + 1, turn + 1
+        # Every other round brings the emptiest together, where room is most likely to add up to a sequence.
+        if turn % 2:
+            deal.shuffle(bins)
+        else:
+            bins.sort(key=fill)
+    return bins + full
+
+
 def _step(donor: list[int], others: list[list[int]], lengths: list[int], capacity: int) -> bool:
     """Make the step out of ``donor`` that moves the most tokens and raises the sum of squared fills; False if there is none."""
     best: tuple[int, list[int], list[int], list[int]] | None = None
@@ -133,9 +154,7 @@ def _step(donor: list[int], others: list[list[int]], lengths: list[int], capacit
 def _pack_group(key: tuple, table: pa.Table, capacity: int, last: bool) -> pa.Table:
     """The group's pieces with bin and offset; ``settled`` is false for bins whose room a next level may fill."""
     lengths = table.column("length").to_pylist()
-    bins = best_fit(lengths, capacity)
-    bins.sort(key=lambda b: sum(lengths[i] for i in b))
-    bins = improve(bins[:SEARCHED], lengths, capacity) + bins[SEARCHED:]
+    bins = search(best_fit(lengths, capacity), lengths, capacity)
     order, number, offset, settled = [], [], [], []
     for n, members in enumerate(bins):
         at, full = 0, last or capacity - sum(lengths[i] for i in members) <= capacity // 256

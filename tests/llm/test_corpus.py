@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import io
 import os
+import random
 import zlib
 from collections import defaultdict
 
@@ -49,6 +50,15 @@ def test_search_empties_a_sequence_that_best_fit_leaves():
     assert packing.best_fit([], 10) == []
 
 
+def test_search_goes_through_all_underfull_sequences(spark):
+    made_up = random.Random(1)
+    lengths = [made_up.randint(900, 1900) for _ in range(400)]
+    pieces = spark.createDataFrame([(i, 0, 0, n, i) for i, n in enumerate(lengths)], packing._PIECES)
+    placed = packing.pack(pieces).collect()
+    assert sorted(r.length for r in placed) == sorted(lengths)
+    assert len({r.sequence_id for r in placed}) <= 147  # best fit alone leaves 152
+
+
 def test_token_bytes_equal_the_tokenizer_on_odd_texts():
     from tokenizers import Tokenizer
 
