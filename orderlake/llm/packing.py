@@ -164,7 +164,7 @@ def _pack_group(key: tuple, table: pa.Table, capacity: int, last: bool) -> pa.Ta
             offset.append(at)
             settled.append(full)
             at += lengths[i]
-    packed = table.select(["doc_id", "piece", "start", "length", "ids_crc32"]).take(pa.array(order, pa.int64()))
+    packed = table.select(["doc_id", "piece", "start", "length", "ids_crc32", "row"]).take(pa.array(order, pa.int64()))
     for name, values, kind in (("sequence_id", number, pa.int64()), ("offset", offset, pa.int64()), ("settled", settled, pa.bool_())):
         packed = packed.append_column(name, pa.array(values, kind))
     return packed
@@ -177,24 +177,25 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, group_pieces: int = GROUP_
     empty table gives no sequences.
     """
     work = Workspace(pieces.sparkSession, "packing")
-    stored = work.keep(pieces, "pieces")
+    # Groups are dealt by row, as copies without doc_id are alike in all else.
+    stored = work.keep(pieces.withColumn("row", F.monotonically_increasing_id()), "pieces")
     whole = stored.where(F.col("length") >= capacity)
     # Full pieces take negative numbers, groups of each level their own range of positive ones.
-    parts = [whole.select("*", (-1 - F.monotonically_increasing_id()).alias("sequence_id"), F.lit(0).cast("long").alias("offset"))]
+    parts = [whole.drop("row").select("*", (-1 - F.monotonically_increasing_id()).alias("sequence_id"), F.lit(0).cast("long").alias("offset"))]
     left, first, last_rows, level = stored.where(F.col("length") < capacity), 0, None, 0
     rows = left.count()
     while rows:
         groups = -(-rows // group_pieces)
         # A level that settles little is the last one: its pieces hardly share sequences.
         last = groups == 1 or last_rows is not None and rows > 0.8 * last_rows
-        group = F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32", F.lit(level)), F.lit(groups)) + F.lit(first)
+        group = F.pmod(F.xxhash64("row", F.lit(level)), F.lit(groups)) + F.lit(first)
         packed = work.keep(
             left.withColumn("group", group).groupBy("group").applyInArrow(
-                lambda key, table: _pack_group(key, table, capacity, last), f"{_PIECES}, sequence_id long, offset long, settled boolean"
+                lambda key, table: _pack_group(key, table, capacity, last), f"{_PIECES}, row long, sequence_id long, offset long, settled boolean"
             ),
             f"level-{level}",
         )
-        parts.append(packed.where("settled").drop("settled"))
+        parts.append(packed.where("settled").drop("settled", "row"))
         left = packed.where("NOT settled").drop("settled", "sequence_id", "offset")
         first, last_rows, level = first + groups, rows, level + 1
         rows = left.count()

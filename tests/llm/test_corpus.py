@@ -59,6 +59,12 @@ def test_search_goes_through_all_underfull_sequences(spark):
     assert len({r.sequence_id for r in placed}) <= 147  # best fit alone leaves 152
 
 
+def test_copies_without_id_are_dealt_to_several_groups(spark):
+    pieces = spark.createDataFrame([(None, 0, 0, 3000, 7)] * 40, packing._PIECES)
+    placed = packing.pack(pieces, group_pieces=10).collect()
+    assert len(placed) == 40 and len({r.sequence_id >> 24 for r in placed}) > 1
+
+
 def test_token_bytes_equal_the_tokenizer_on_odd_texts():
     from tokenizers import Tokenizer
 
