@@ -77,6 +77,11 @@ def _follow(counts: np.ndarray, shorter: np.ndarray) -> np.ndarray:
     return np.where(total > 0, own, shorter)
 
 
+def _last_hash(share: float) -> int:
+    """The greatest of the signed 64-bit hashes that make up the lowest ``share`` of all."""
+    return -(1 << 63) + max(1, int(share * 2**64)) - 1
+
+
 def train(labelled: DataFrame, training_texts: int = TRAINING_TEXTS, seed: int = 5) -> LanguageModel:
     """Context trees from the columns doc_id, text and lang; rows without text or lang are left out.
 
@@ -89,9 +94,9 @@ def train(labelled: DataFrame, training_texts: int = TRAINING_TEXTS, seed: int =
     if not sizes:
         raise ValueError("no labelled text to learn a language from")
     chosen = F.lit(False)
-    place = F.pmod(F.xxhash64(F.lit(seed), "doc_id", "text"), F.lit(1_000_000))
+    place = F.xxhash64(F.lit(seed), "doc_id", "text")
     for language, n in sizes.items():
-        chosen = chosen | ((F.col("lang") == language) & (place < int(1_000_000 * min(1.0, training_texts / n))))
+        chosen = chosen | ((F.col("lang") == language) & (place <= _last_hash(min(1.0, training_texts / n))))
     texts = labelled.where(chosen).select(F.concat(F.lit(LEAD), "text").alias("text"), "lang")
     grams = texts.mapInArrow(_grams, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n")).toPandas()
 

@@ -140,3 +140,9 @@ def test_language_model_is_a_distribution_and_odd_texts_are_undetermined(spark):
     odd = spark.createDataFrame([(1, None), (2, "123 !?"), (3, "und der Hund"), (4, "t"), (5, "")], "doc_id long, text string")
     got = {r.doc_id: r.lang_pred for r in language.identify(odd, model).collect()}
     assert got[3] == "de" and got[1] == got[2] == got[5] == "und" and got[4] in ("de", "en")
+
+
+def test_share_of_training_texts_never_rounds_to_nothing():
+    for share in (1.0, 0.25, 1e-7, 1e-12):
+        chosen = language._last_hash(share) + 2**63 + 1
+        assert abs(chosen / 2**64 - share) < 1e-6 * share
