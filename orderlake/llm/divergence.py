@@ -1,15 +1,16 @@
 """How much the sources of a language differ in the words they use, and by which words.
 
 Every document becomes an exact sparse vector of term counts over its language's
-vocabulary, built by one CountVectorizer: its terms carry their language, so each
-language has a vocabulary and a document threshold of its own. The vectors' sums
-per source give smoothed probabilities in whole billionths, and two sources differ
-by the sum of the absolute differences over all terms of the vocabulary. Sums stay
-sparse: a term that a source lacks has that source's least probability.
-
-Vocabularies are held by the driver and every executor while vectors are built. So
-terms are first measured on one of 64 hash slices; if there are more than
-``MODEL_TERMS``, they are split by hash among several models, one after the other.
+vocabulary, the terms that enough documents of the language have. One
+CountVectorizer serves many languages: a term begins with a character that stands
+for its language. The vectors' sums per source give smoothed probabilities in whole
+billionths, and two sources differ by the sum of the absolute differences over all
+terms of the vocabulary. Sums stay sparse: a term that a source lacks has that
+source's least probability.
+
+Vocabularies are counted and stored by Spark. A CountVectorizer holds its own on the
+driver and every executor, so a vocabulary of more than ``MODEL_TERMS`` terms is
+split by hash among several, which go over the documents one after the other.
 """
 
 from __future__ import annotations
@@ -28,8 +29,8 @@ from orderlake.sources.raw import table_path
 
 #: Documents of a language that must have a term for it to count.
 LEAST_DOCUMENTS = 30
-#: Terms that one model holds, about.
-MODEL_TERMS = 4_000_000
+#: Terms that one CountVectorizer holds, about, and languages that have a character of their own in it.
+MODEL_TERMS, MODEL_LANGUAGES = 1_000_000, 100
 #: Terms and sources whose probabilities are compared at a time.
 TERM_BLOCK, SOURCE_BLOCK = 1024, 128
 #: Added to every count, and what probabilities are counted in.
@@ -37,73 +38,103 @@ SMOOTHING, UNIT = 5, 1_000_000_000
 
 _IN_TERM = np.zeros(256, dtype=bool)
 _IN_TERM[[*range(0x61, 0x7B), *range(0x80, 0x100)]] = True  # letters, once lower-cased, and all beyond ASCII
-_VECTOR = "struct<type: tinyint, size: int, indices: array<int>, values: array<double>>"
 
 
-def term_texts(texts: pa.Array) -> pa.Array:
-    """Each text's terms in order, joined by blanks: runs of letters and characters beyond ASCII, A-Z lower-cased."""
+def term_lists(texts: pa.Array, marks: np.ndarray) -> pa.ListArray:
+    """Each text's terms in order: runs of letters and characters beyond ASCII, A-Z lower-cased, after the text's mark.
+
+    Texts must begin with a blank. A mark is one ASCII character; it takes the
+    place of the character before each term, so the bytes are only moved up.
+    """
     raw, starts = text_bytes(texts)
     inside = _IN_TERM[raw]
-    follows = np.zeros(len(raw), dtype=bool)
-    follows[:-1] = inside[1:]
-    ends = starts[1:][starts[1:] > 0] - 1
-    follows[ends] = False  # the next text's first letter
-    kept = inside | follows
-    at = np.concatenate([[0], np.cumsum(kept)])[starts]
-    out = np.where(inside, raw, np.uint8(0x20))[kept]
-    return pa.Array.from_buffers(pa.large_string(), len(texts), [None, pa.py_buffer(at.astype(np.int64)), pa.py_buffer(out)])
-
-
-def _terms(docs: DataFrame) -> DataFrame:
-    """lang, source and terms of each text. A term begins with its language's bytes in hex, which hold no blank."""
-
-    def clean(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), term_texts(batch.column(2)).cast(pa.string())], names=["lang", "source", "text"])
-
-    named = docs.select(*[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("lang", "source", "text")])
-    mark = F.concat(F.hex("lang"), F.lit(":"))
-    marked = F.concat(mark, F.replace(F.ltrim("text"), F.lit(" "), F.concat(F.lit(" "), mark)))
-    return named.mapInArrow(clean, "lang string, source string, text string").select(
-        "lang", "source", F.when(F.trim("text") == "", F.array().cast("array<string>")).otherwise(F.split(marked, " ")).alias("terms")
-    )
-
-
-def _in_slice(terms: Column, number: int, slices: int) -> Column:
-    return terms if slices == 1 else F.filter(terms, lambda term: F.pmod(F.xxhash64(term), F.lit(slices)) == number)
-
-
-def _models(terms: DataFrame, least_documents: int, model_terms: int) -> int:
-    """Models needed to hold at most about ``model_terms`` terms each, from an exact count on one of 64 slices."""
-    some = terms.select(F.explode(F.array_distinct(_in_slice(F.col("terms"), 0, 64))).alias("term"))
-    kept = some.groupBy("term").count().where(F.col("count") >= least_documents).count()
-    return -(-64 * kept // model_terms) or 1
+    before = np.zeros(len(raw), dtype=bool)
+    before[:-1] = inside[1:]
+    before &= ~inside
+    first = np.searchsorted(np.flatnonzero(before), starts)  # number of the text's first term
+    kept = inside | before
+    out = raw[kept]
+    at = np.flatnonzero(before[kept])
+    out[at] = np.repeat(marks, np.diff(first))
+    ends = np.append(at, len(out)).astype(np.int32)
+    terms = pa.Array.from_buffers(pa.string(), len(at), [None, pa.py_buffer(ends), pa.py_buffer(out)])
+    return pa.ListArray.from_arrays(pa.array(first.astype(np.int32)), terms)
+
+
+def _pieces(batches: Iterable[pa.RecordBatch], languages: list[str]) -> Iterator[tuple[pa.RecordBatch, pa.ListArray]]:
+    """The batches (lang, source, text) in pieces, each with its terms; a term's mark is its language's place in ``languages``."""
+    places = {language: i for i, language in enumerate(languages)}
+    for batch in batches:
+        for start in range(0, len(batch), 500):
+            part = batch.slice(start, 500)
+            yield part, term_lists(part.column(2), np.array([places[language] for language in part.column(0).to_pylist()], dtype=np.uint8))
+
+
+def _list_terms(batches: Iterable[pa.RecordBatch], languages: list[str]) -> Iterator[pa.RecordBatch]:
+    for part, terms in _pieces(batches, languages):
+        yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), terms], names=["lang", "source", "terms"])
+
+
+def _count_documents(batches: Iterable[pa.RecordBatch], languages: list[str]) -> Iterator[pa.RecordBatch]:
+    """Terms and how many texts have them, summed per piece."""
+    for _, terms in _pieces(batches, languages):
+        found = terms.flatten().dictionary_encode()
+        n = max(len(found.dictionary), 1)
+        owner = np.repeat(np.arange(len(terms)), np.diff(terms.offsets.to_numpy()))
+        documents = np.bincount(np.unique(owner * n + found.indices.to_numpy()) % n, minlength=len(found.dictionary))[: len(found.dictionary)]
+        yield pa.RecordBatch.from_arrays([found.dictionary, pa.array(documents)], names=["term", "documents"])
+
+
+def _sum_vectors(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sums of the sparse vectors (lang, source, vector) per lang and source, a batch at a time."""
+    for batch in batches:
+        keys = list(zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True))
+        groups = {key: i for i, key in enumerate(dict.fromkeys(keys))}
+        indices, values = batch.column(2).field("indices"), batch.column(2).field("values")
+        group = np.repeat([groups[key] for key in keys], indices.value_lengths().to_numpy())
+        entries, at = np.unique((group.astype(np.int64) << 32) | indices.flatten().to_numpy(), return_inverse=True)
+        sums = np.bincount(at, weights=values.flatten().to_numpy(), minlength=len(entries)).astype(np.int64)
+        names, of = list(groups), pa.array(entries >> 32)
+        told = [pa.array([name[k] for name in names], pa.string()).take(of) for k in (0, 1)]
+        yield pa.RecordBatch.from_arrays([*told, pa.array(entries & 0xFFFFFFFF), pa.array(sums)], names=["lang", "source", "place", "count"])
 
 
 def source_counts(docs: DataFrame, least_documents: int = LEAST_DOCUMENTS, model_terms: int = MODEL_TERMS) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Stored tables: groups (lang, source), vocabulary (lang, term, term_id), and counts (lang, source, term_id, count) above 0."""
     spark = docs.sparkSession
     work = Workspace(spark, "source-divergence")
-    terms = _terms(docs)
-    models = _models(terms, least_documents, model_terms)
-    parts = []
-    for number in range(models):
-        own = terms.withColumn("terms", _in_slice(F.col("terms"), number, models))
-        found = CountVectorizer(inputCol="terms", outputCol="vector", minDF=least_documents, vocabSize=2**31 - 1).fit(own)
-        work.keep(found.transform(own).select("lang", "source", "vector"), f"vectors-{number}")
-        # Read as plain columns, a sparse vector is its term numbers and counts.
-        vectors = spark.read.schema(f"lang string, source string, vector {_VECTOR}").parquet(f"{work.path}/vectors-{number}")
-        term_id = lambda c, number=number: (F.col(c) + F.lit(number << 32)).alias("term_id")
-        entries = vectors.select("lang", "source", F.inline(F.arrays_zip("vector.indices", "vector.values")))
-        counts = entries.groupBy("lang", "source", "indices").agg(F.sum(F.col("values").cast("long")).alias("count"))
-        words = pa.table({"id": np.arange(len(found.vocabulary)), "word": pa.array(found.vocabulary, pa.string())})
-        named = spark.createDataFrame(words).select(F.split("word", ":").alias("w"), term_id("id"))
-        vocabulary = named.select(F.unhex(F.get("w", F.lit(0))).cast("string").alias("lang"), F.get("w", F.lit(1)).alias("term"), "term_id")
-        parts.append((vectors.select("lang", "source").distinct(), work.keep(vocabulary, f"words-{number}"), work.keep(counts.select("lang", "source", term_id("indices"), "count"), f"counts-{number}")))
-    groups, vocabulary, counts = parts[0]
-    for _, words, more in parts[1:]:
-        vocabulary, counts = vocabulary.union(words), counts.union(more)
-    return work.keep(groups, "groups"), vocabulary, counts
+    named = docs.select(*[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("lang", "source", "text")])
+    groups = work.keep(named.select("lang", "source").distinct(), "groups")
+    languages = sorted(r["lang"] for r in groups.select("lang").distinct().collect())
+    vocabulary = spark.createDataFrame([], "lang string, term string, term_id long")
+    counts = spark.createDataFrame([], "lang string, source string, term_id long, count long")
+    models = 0
+    for start in range(0, len(languages), MODEL_LANGUAGES):
+        some = languages[start : start + MODEL_LANGUAGES]
+        texts = named.where(F.col("lang").isin(some)).select("lang", "source", F.concat(F.lit(" "), "text"))
+        terms = texts.mapInArrow(lambda b, some=some: _list_terms(b, some), "lang string, source string, terms array<string>")
+        used = texts.mapInArrow(lambda b, some=some: _count_documents(b, some), "term string, documents long").groupBy("term").agg(F.sum("documents").alias("documents"))
+        kept = work.keep(used.where(F.col("documents") >= least_documents).select("term"), f"terms-{start}")
+        parts = -(-kept.count() // model_terms)
+        for part in range(parts):
+            own = kept.where(F.pmod(F.xxhash64("term"), F.lit(parts)) == part)
+            words, sums = _count_vectors(work, terms, own, some, models)
+            vocabulary, counts, models = vocabulary.union(words), counts.union(sums), models + 1
+    return groups, vocabulary, counts
+
+
+def _count_vectors(work: Workspace, terms: DataFrame, kept: DataFrame, languages: list[str], number: int) -> tuple[DataFrame, DataFrame]:
+    """The vocabulary of the ``kept`` terms, and the sums per source of the documents' vectors over it."""
+    spark = terms.sparkSession
+    model = CountVectorizer(inputCol="terms", outputCol="vector", minDF=1, vocabSize=2**31 - 1).fit(kept.select(F.array("term").alias("terms")))
+    term_id = lambda place: (F.col(place) + F.lit(number << 32)).alias("term_id")
+    vectors = model.transform(terms).select("lang", "source", "vector")
+    summed = vectors.mapInArrow(_sum_vectors, "lang string, source string, place long, count long")
+    sums = summed.groupBy("lang", "source", "place").agg(F.sum("count").alias("count"))
+    words = model.vocabulary
+    named = pa.table({"lang": [languages[ord(w[0])] for w in words], "term": [w[1:] for w in words], "place": np.arange(len(words))})
+    vocabulary = spark.createDataFrame(named).select("lang", "term", term_id("place"))
+    return work.keep(vocabulary, f"words-{number}"), work.keep(sums.select("lang", "source", term_id("place"), "count"), f"counts-{number}")
 
 
 def _probability(count: Column) -> Column:
