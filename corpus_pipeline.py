@@ -8,6 +8,7 @@ return the columns of documents.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,8 +22,20 @@ from orderlake.sources.raw import table_path
 
 
 def _numbered(docs: DataFrame, name: str) -> DataFrame:
-    """``docs`` stored with a number of its own per row, as rows may repeat a doc_id or have none."""
-    return Workspace(docs.sparkSession, name).keep(docs.withColumn("__row", F.monotonically_increasing_id()), "documents")
+    """``docs`` with a number of its own per row, as rows may repeat a doc_id or have none.
+
+    A row is known by its file and its place there, so texts are not stored
+    again. Rows that come from elsewhere are stored first.
+    """
+    place = [F.col("_metadata.file_path").alias("__file"), F.col("_metadata.row_index").alias("__place")]
+    try:
+        placed = docs.select("*", *place)
+    except AnalysisException:  # not read from files
+        placed = Workspace(docs.sparkSession, name).keep(docs, "documents").select("*", *place)
+    files = sorted(r["__file"] for r in placed.select("__file").distinct().collect())
+    numbers = docs.sparkSession.createDataFrame(list(enumerate(files)), "__number long, __file string")
+    row = (F.shiftleft("__number", 40) + F.col("__place")).alias("__row")
+    return placed.join(F.broadcast(numbers), "__file").select(*docs.columns, row)
 
 
 def _one_per_group(numbered: DataFrame, groups: DataFrame, order: Column) -> DataFrame:
