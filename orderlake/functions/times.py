@@ -74,6 +74,12 @@ def utc_date(c: str | Column) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(_col(c)) / F.lit(SECONDS_PER_DAY)).cast("int"))
 
 
+def utc_clock(c: str | Column) -> Column:
+    """What a clock in UTC showed at a zoned timestamp, independent of the session zone."""
+    seconds = F.unix_micros(_col(c)).cast("decimal(24,6)") / F.lit(1_000_000).cast("decimal(7,0)")
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(secs=seconds.cast("decimal(18,6)"))
+
+
 def iso_weekday(c: str | Column) -> Column:
     """1 for Monday to 7 for Sunday."""
     return F.weekday(_col(c)) + F.lit(1)
@@ -90,6 +96,7 @@ __all__ = [
     "days_between",
     "late_flag",
     "is_late",
+    "utc_clock",
     "utc_date",
     "iso_weekday",
 ]

@@ -12,7 +12,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlake.plans import customers, feed as feeds, graph, ingest, models, marts, orders, products, quality, refresh, sellers, staging, storage
+from orderlake.plans import audit, cube, customer_activity, customers, feed as feeds, feed_orders, graph, ingest, lifecycle, models, marts, orders, products
+from orderlake.plans import profile, quality, refresh, report_history, sellers, staging, storage, warehouse
 from orderlake.schemas import PUBLISHED_ITEMS_SCHEMA, STAGED_ORDERS_SCHEMA
 from orderlake.session import new_work_dir
 from orderlake.sources.raw import read_feed, read_raw_items, read_raw_orders, table_path
@@ -229,9 +230,52 @@ def daily_refresh_job(spark: SparkSession, root: str, expected: dict[str, int] |
         return failed.report
 
 
+def audited_publish_job(spark: SparkSession, root: str) -> DataFrame:
+    """Publish both exports behind the error checks and list the quarantined rows with the checks they fail."""
+    target = new_work_dir(spark, "audited_publish")
+    return audit.audited_publish(published_orders(spark, root), published_items(spark, root), target).violations()
+
+
+def raw_export_profile_job(spark: SparkSession, root: str) -> DataFrame:
+    """Missing, malformed, distinct and commonest values of every raw column."""
+    return profile.raw_export_profile({RAW_ORDERS: raw_orders(spark, root), RAW_ITEMS: raw_items(spark, root)})
+
+
 # ---------------------------------------------------------------- order, seller, customer and product analytics
 
 
+def delivery_time_survival_job(spark: SparkSession, root: str) -> DataFrame:
+    return lifecycle.delivery_time_survival(published_orders(spark, root))
+
+
+def peak_open_orders_job(spark: SparkSession, root: str) -> DataFrame:
+    return lifecycle.peak_open_orders(published_orders(spark, root))
+
+
+def order_stage_sla_report_job(spark: SparkSession, root: str) -> DataFrame:
+    return lifecycle.order_stage_sla_report(staged_orders(spark, root), staged_items(spark, root))
+
+
+def delivery_report_history_job(spark: SparkSession, root: str) -> DataFrame:
+    """Store the monthly delivery figures as they stood at every month's end and return them."""
+    out = f"{new_work_dir(spark, 'delivery_report_history')}/delivery_report_history"
+    return materialize(report_history.delivery_report_history(raw_orders(spark, root)), out)
+
+
+def revenue_cube_job(spark: SparkSession, root: str) -> DataFrame:
+    return cube.revenue_cube(staged_orders(spark, root), staged_items(spark, root))
+
+
+def customer_rfm_scores_job(spark: SparkSession, root: str) -> DataFrame:
+    """Scores of all customers; their values are stored first, as each score reads them."""
+    values = customer_activity.customer_values(staged_orders(spark, root), staged_items(spark, root))
+    return customer_activity.customer_rfm_scores(materialize(values, f"{new_work_dir(spark, 'customer_rfm_scores')}/customers"))
+
+
+def active_customers_any_period_job(spark: SparkSession, root: str) -> DataFrame:
+    return customer_activity.active_customers_any_period(staged_orders(spark, root))
+
+
 def seller_delivery_performance_job(spark: SparkSession, root: str) -> DataFrame:
     return sellers.seller_delivery_performance(staged_items(spark, root), staged_orders(spark, root))
 
@@ -348,6 +392,20 @@ def feed_table_reconciliation_job(spark: SparkSession, root: str) -> DataFrame:
     return feeds.feed_table_reconciliation(feeds.latest_status(feed(spark, root)), published_orders(spark, root))
 
 
+def delivery_problem_impact_job(spark: SparkSession, root: str) -> DataFrame:
+    return feed_orders.delivery_problem_impact(feed(spark, root), staged_orders(spark, root))
+
+
+def feed_status_at_export_job(spark: SparkSession, root: str) -> DataFrame:
+    return feed_orders.feed_status_at_export(raw_orders(spark, root), feed(spark, root))
+
+
+def complete_orders_from_feed_job(spark: SparkSession, root: str) -> DataFrame:
+    """Store the published orders brought up to date from the feed and return them."""
+    out = f"{new_work_dir(spark, 'complete_orders_from_feed')}/orders"
+    return materialize(feed_orders.complete_orders_from_feed(published_orders(spark, root), feed(spark, root)), out)
+
+
 def _feed_source(root: str) -> str:
     from orderlake.streaming.common import file_source_pattern
 
@@ -430,49 +488,64 @@ def order_version_history_job(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- relational database
 
 
-def embedded_database(spark: SparkSession, name: str) -> tuple[str, dict[str, str]]:
-    """URL and properties of a fresh database embedded in this process, in a new work folder.
+def embedded_database(spark: SparkSession, name: str) -> warehouse.Database:
+    """A fresh database embedded in this process, in a new work folder.
 
     It is visible only to this process, which suits single-machine runs and
-    tests; on a cluster pass the URL of a shared database instead.
+    tests; on a cluster give the jobs a shared database instead.
     """
     work = new_work_dir(spark, name)
     local = work[len("file:"):] if work.startswith("file:") else work
     if "://" in local:
-        raise ValueError("an embedded database needs a local folder; pass a database URL instead")
-    return f"jdbc:derby:{local}/db;create=true", {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+        raise ValueError("an embedded database needs a local folder; pass a shared database instead")
+    return warehouse.Database(f"jdbc:derby:{local}/db;create=true", {"driver": "org.apache.derby.jdbc.EmbeddedDriver"})
 
 
-def publish_orders_jdbc_job(spark: SparkSession, root: str) -> DataFrame:
+def publish_orders_jdbc_job(spark: SparkSession, root: str, database: warehouse.Database | None = None) -> DataFrame:
     """Publish orders to a database table twice, with a view on it in between, and read it back."""
     from orderlake.sources import jdbc
 
-    url, props = embedded_database(spark, "publish_orders_jdbc")
+    db = database or embedded_database(spark, "publish_orders_jdbc")
     orders_df = published_orders(spark, root)
-    jdbc.publish_table(orders_df, url, "orders", props)
-    jdbc.execute(spark, url, "CREATE VIEW orders_view AS SELECT * FROM orders", props)
-    jdbc.publish_table(orders_df, url, "orders", props)
-    jdbc.read_table(spark, url, "orders_view", props).count()
-    return jdbc.read_table(spark, url, "orders", props)
+    jdbc.publish_table(orders_df, db.url, "orders", db.props)
+    if not jdbc.has_view(spark, db.url, "orders_view", db.props):
+        jdbc.execute(spark, db.url, "CREATE VIEW orders_view AS SELECT * FROM orders", db.props)
+    jdbc.publish_table(orders_df, db.url, "orders", db.props)
+    jdbc.read_table(spark, db.url, "orders_view", db.props).count()
+    return jdbc.read_table(spark, db.url, "orders", db.props)
 
 
-def read_orders_jdbc_partitioned_job(spark: SparkSession, root: str, parts: int = 4) -> DataFrame:
+def read_orders_jdbc_partitioned_job(spark: SparkSession, root: str, parts: int = 4, database: warehouse.Database | None = None) -> DataFrame:
     """Publish orders to a database table, then read it back in parallel purchase-time ranges."""
     from orderlake.sources import jdbc
 
-    url, props = embedded_database(spark, "read_orders_jdbc_partitioned")
-    jdbc.publish_table(published_orders(spark, root), url, "orders", props)
-    return jdbc.read_table_in_ranges(spark, url, "orders", props, "order_purchase_timestamp", parts)
+    db = database or embedded_database(spark, "read_orders_jdbc_partitioned")
+    jdbc.publish_table(published_orders(spark, root), db.url, "orders", db.props)
+    return jdbc.read_table_in_ranges(spark, db.url, "orders", db.props, "order_purchase_timestamp", parts)
 
 
-def remote_table_counts_job(spark: SparkSession, root: str) -> DataFrame:
+def remote_table_counts_job(spark: SparkSession, root: str, database: warehouse.Database | None = None) -> DataFrame:
     """Publish orders and items to a database, then count both tables inside it."""
     from orderlake.sources import jdbc
 
-    url, props = embedded_database(spark, "remote_table_counts")
-    jdbc.publish_table(published_orders(spark, root), url, "orders", props)
-    jdbc.publish_table(published_items(spark, root), url, "order_items", props)
-    return jdbc.remote_counts(spark, url, ["orders", "order_items"], props)
+    db = database or embedded_database(spark, "remote_table_counts")
+    jdbc.publish_table(published_orders(spark, root), db.url, "orders", db.props)
+    jdbc.publish_table(published_items(spark, root), db.url, "order_items", db.props)
+    return jdbc.remote_counts(spark, db.url, ["orders", "order_items"], db.props)
+
+
+def warehouse_refresh_job(
+    spark: SparkSession, root: str, database: warehouse.Database | None = None, expected: dict[str, int] | None = None
+) -> DataFrame:
+    """Refresh a warehouse database, gated on ``expected`` rows (by default the distinct raw keys), and list what it holds.
+
+    A failing error check makes the refresh fail once all is written; the list is returned even then.
+    """
+    db = database or embedded_database(spark, "warehouse_refresh")
+    try:
+        return warehouse.warehouse_refresh(raw_orders(spark, root), raw_items(spark, root), db, expected or expected_counts_from_raw(spark, root))
+    except quality.QualityGateFailed as failed:
+        return failed.report
 
 
 # ---------------------------------------------------------------- export file streams

@@ -39,6 +39,10 @@ def test_job_on_empty_tables(spark, empty_root, name):
         assert sorted((r["table_name"], r["row_count"]) for r in rows) == [("order_items", 0), ("orders", 0)]
     elif name == "verify_row_counts_job":
         assert [(r["table_name"], r["actual"], r["passed"]) for r in rows] == [("orders", 0, True), ("order_items", 0, True)]
+    elif name == "raw_export_profile_job":
+        assert len(rows) == 16 and all(tuple(r)[2:] == (0, 0, 0, 0, 0) for r in rows)
+    elif name == "warehouse_refresh_job":
+        assert {r["object_name"]: r["row_count"] for r in rows if r["row_count"]} == {"quality_report": 13} and len(rows) == 8
     else:
         assert rows == []
 
