@@ -150,15 +150,16 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
     Of pages with equal payloads of at least 100 bytes the one with the
     smallest page_id is the response, the others revisit it; pages without
     page_id are always stored in full. Returns the stored list of archives:
-    path and records. page_id must be unique.
+    path and records. Every row gives one record, also where rows repeat; a
+    page_id should name one payload, as revisits refer to pages by it.
     """
     work = Workspace(pages.sparkSession, "archive-plan")
     payload = F.coalesce(F.col("html").cast("string"), F.lit("")).cast("binary")
     full = pages.select("page_id", "url", payload.alias("payload")).withColumn("digest", F.sha2("payload", 256))
     known = full.where((F.length("payload") >= LEAST_REVISITED) & F.col("page_id").isNotNull()).select("page_id", "digest")
     firsts = work.keep(known.groupBy("digest").agg(F.min("page_id").alias("refers_to"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n"), "repeated")
-    revisits = work.keep(known.join(firsts, "digest").where("page_id != refers_to").select("page_id", "refers_to"), "revisits")
-    planned = full.join(revisits, "page_id", "left").select("page_id", "url", "payload", "digest", "refers_to")
+    revisits = work.keep(known.join(firsts, "digest").where("page_id != refers_to").select("page_id", "digest", "refers_to").distinct(), "revisits")
+    planned = full.join(revisits, ["page_id", "digest"], "left").select("page_id", "url", "payload", "digest", "refers_to")
 
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         records = (build_record(i, url, len(data), digest, data, first) for batch in batches for i, url, data, digest, first in zip(*(c.to_pylist() for c in batch.columns), strict=True))
@@ -199,7 +200,8 @@ def read_archives(archives: DataFrame, with_payload: bool = False) -> DataFrame:
                 yield pa.RecordBatch.from_pylist(rows, schema)
 
     ddl = "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long" + ", payload binary" * with_payload
-    return archives.select("path", "records").repartition(F.col("path")).mapInArrow(read, ddl)
+    # One task per archive: the list itself is tiny, and without a number it would end up in a single task.
+    return archives.select("path", "records").repartition(max(archives.count(), 1)).mapInArrow(read, ddl)
 
 
 def archives_query(spark: SparkSession, root: str) -> DataFrame:

@@ -87,12 +87,14 @@ def train(labelled: DataFrame, training_texts: int = TRAINING_TEXTS, seed: int =
 
     About ``training_texts`` whole texts per language are chosen by a seeded
     hash of doc_id and text. Only byte counts reach the Spark driver; their
-    number is bounded by the texts chosen.
+    number is bounded by the texts chosen. Without any labelled text the model
+    knows no language.
     """
     labelled = labelled.where("text IS NOT NULL AND lang IS NOT NULL")
     sizes = {r["lang"]: r["n"] for r in labelled.groupBy("lang").agg(F.count(F.lit(1)).alias("n")).collect()}
     if not sizes:
-        raise ValueError("no labelled text to learn a language from")
+        none = np.zeros(0)
+        return LanguageModel([], none, none, none)
     chosen = F.lit(False)
     place = F.xxhash64(F.lit(seed), "doc_id", "text")
     for language, n in sizes.items():
@@ -132,8 +134,10 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     The whole text counts. ``score`` is the share of the likeliest language
     when all are equally likely beforehand. Texts that are NULL or have no
-    letter give ``und`` and 0.
+    letter give ``und`` and 0, and so do all texts if the model knows no language.
     """
+    if not model.languages:
+        return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.lit("und").alias("lang_pred"), F.lit(0.0).alias("score"))
     sent = docs.sparkSession.sparkContext.broadcast(model)
 
     def predict(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

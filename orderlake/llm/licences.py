@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from orderlake.llm.licence_texts import END_OF_TERMS, LICENCE_NOTICES, LICENCE_TEXTS
 from orderlake.sources.raw import table_path
 
-#: Spellings that count as equal.
+#: Spellings that count as equal; those between blanks are whole words.
 EQUIVALENT_SPELLINGS = {
     "licence": "license",
     "sub license": "sublicense",
@@ -25,7 +25,7 @@ EQUIVALENT_SPELLINGS = {
     "authoris": "authoriz",
     "favour": "favor",
     "copyright holder s": "copyright holders",
-    "and or": "or",
+    " and or ": " or ",
     "https": "http",
     # Former addresses of the Free Software Foundation, which older copies of its licences give.
     "59 temple place suite 330 boston ma 02111 1307": "51 franklin street fifth floor boston ma 02110 1301",
@@ -43,10 +43,10 @@ def canonical(text: Column) -> Column:
     """``text`` in lower case without titles, copyright lines, list numbers, punctuation and repeated white space, in one spelling."""
     # The lines of a copyright statement start with the word or the sign; other lines that speak of copyright stay.
     lines = F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), _OPTIONAL, "")
-    out = F.trim(F.regexp_replace(lines, r"[^\p{L}\p{N}]+", " "))
+    out = F.concat(F.lit(" "), F.trim(F.regexp_replace(lines, r"[^\p{L}\p{N}]+", " ")), F.lit(" "))
     for spelling, usual in EQUIVALENT_SPELLINGS.items():
         out = F.replace(out, F.lit(spelling), F.lit(usual))
-    return out
+    return F.trim(out)
 
 
 def digest(text: Column) -> Column:

@@ -3,7 +3,8 @@
 Spans that match a strict definition (an e-mail address, an IPv4 address, a
 card number that passes its check digit, an international phone number) are
 always found. Looser candidates (addresses written out, numbers without
-country code, matches that failed a check) are judged: a pattern labeler, a
+country code, matches that failed a check, and long runs of letters and digits
+that may be a password or access key) are judged: a pattern labeler, a
 gazetteer labeler and a context labeler vote for, against or not at all.
 Expectation-maximisation estimates how reliable each labeler is from the vote
 patterns of all texts, without any labelled data, and a logistic model trained
@@ -24,7 +25,9 @@ from pyspark.sql import functions as F
 from orderlake.llm.workspace import Workspace
 from orderlake.sources.raw import table_path
 
-KINDS = ("email", "ip", "card", "phone")
+KINDS = ("email", "ip", "card", "phone", "secret")
+#: Kinds with a strict definition.
+STRICT_KINDS = KINDS[:4]
 # The strict definitions are [A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+ for addresses and four numbers joined by
 # dots for IPv4. They are written so that a long run of letters or digits is read once, not again from each of its
 # characters: an address pattern takes whole runs, and those without an @ are left out.
@@ -37,6 +40,7 @@ _STRICT = {
 _LOOSE = {
     "email": re.compile(r"(?<![\w.+-])[\w.+-]++ ?[(\[{]at[)\]}] ?[\w-]+(?: ?(?:\.|[(\[{]dot[)\]}]) ?[\w-]+)+", re.IGNORECASE),
     "ip": re.compile(r"(?<![\w:.])(?:[0-9A-Fa-f]{1,4}:){7}[0-9A-Fa-f]{1,4}(?![\w:])"),
+    "secret": re.compile(r"(?<![\w+/=.@-])[A-Za-z0-9_+/=-]{16,}+(?![\w@])"),
     "phone": re.compile(r"(?<![\w.+-])(?:\(0?[0-9]{2,4}\)|0?[0-9]{2,4})(?:[ ./-][0-9]{2,4}){2,4}(?![\w-])"),
 }
 # Words before a span that speak for its kind, or against any kind.
@@ -45,8 +49,13 @@ _CUES = {
     "ip": ("ip", "host", "server", "address"),
     "card": ("card", "visa", "karte", "carte", "tarjeta"),
     "phone": ("phone", "tel", "call", "mobile", "fax", "handy", "llama"),
+    "secret": ("token", "secret", "passw", "pwd", "api_key", "apikey", "api-key", "access key", "credential", "authorization", "bearer"),
 }
 _OTHER_NUMBERS = ("order", "invoice", "isbn", "version", "serial", "ref", "no.", "id ")
+# Other things that look like keys.
+_OTHER_CODES = ("commit", "checksum", "sha1", "sha256", "md5", "digest", "etag", "uuid")
+# First characters that public services give their access keys.
+_KEY_PREFIXES = ("AKIA", "ASIA", "AIza", "ghp_", "gho_", "github_pat_", "glpat-", "sk-", "sk_live_", "xoxb-", "xoxp-", "eyJ")
 _TOP_LEVEL = ("com", "org", "net", "edu", "gov", "io", "de", "fr", "es", "uk", "eu", "info")
 
 _SPAN = "struct<kind: int, start: int, end: int, strict: boolean, votes: array<int>, shape: int>"
@@ -90,10 +99,14 @@ def _votes(text: str, start: int, kind: int, end: int) -> tuple[list[int], int]:
         pattern, known = (1 if ":" in span or _valid(name, span) else -1), 0
     elif name == "card":
         pattern, known = (1 if _valid(name, span) else -1), (1 if digits[0] in "3456" else -1)
+    elif name == "secret":
+        varied = re.fullmatch("[0-9a-f]{32,}|[0-9A-F]{32,}", span) or all(re.search(some, span) for some in ("[a-z]", "[A-Z]", "[0-9]"))
+        pattern, known = (1 if varied else -1), (1 if span.startswith(_KEY_PREFIXES) else 0)
     else:
         pattern, known = (1 if 9 <= len(digits) <= 15 else -1), (1 if span[0] in "+(0" else 0)
     before = text[max(0, start - 40) : start].lower()
-    context = 1 if any(cue in before for cue in _CUES[name]) else -1 if any(cue in before for cue in _OTHER_NUMBERS) else 0
+    against = _OTHER_CODES if name == "secret" else _OTHER_NUMBERS
+    context = 1 if any(cue in before for cue in _CUES[name]) else -1 if any(cue in before for cue in against) else 0
     return [pattern, known, context], min(len(digits) // 4, 5)
 
 
@@ -103,10 +116,10 @@ def candidate_spans(text: str) -> list[dict]:
     loose = [(s, k, e) for s, k, e in failed if 7 <= sum(c.isdigit() for c in text[s:e]) <= 19]
     for kind, pattern in _LOOSE.items():
         if kind != "email" or re.search(r"[(\[{]at[)\]}]", text, re.IGNORECASE):
-            loose += [(m.start(), KINDS.index(kind), m.end()) for m in pattern.finditer(text)]
+            loose += [(m.start(), KINDS.index(kind), m.end()) for m in pattern.finditer(text) if kind != "secret" or re.search("[0-9]", m[0]) and re.search("[A-Za-z]", m[0])]
     spans = [(*span, True) for span in found]
     taken, at, last = sorted((s, e) for s, _, e in found), 0, 0
-    for start, kind, end in sorted(set(loose)):
+    for start, kind, end in sorted(set(loose), key=lambda span: (span[0], -span[2], span[1])):
         while at < len(taken) and taken[at][1] <= start:
             at += 1
         if start >= last and (at == len(taken) or taken[at][0] >= end):
@@ -119,18 +132,23 @@ def candidate_spans(text: str) -> list[dict]:
     return out
 
 
-def estimate(votes: np.ndarray, counts: np.ndarray, rounds: int = 50) -> np.ndarray:
-    """Probability that each vote pattern marks personal data, by expectation-maximisation over the labelers' reliabilities."""
-    true = 1 / (1 + np.exp(-2.0 * votes.sum(axis=1)))
+def estimate(votes: np.ndarray, counts: np.ndarray, sure: np.ndarray, rounds: int = 50) -> np.ndarray:
+    """Probability that each vote pattern marks personal data, by expectation-maximisation over the labelers' reliabilities.
+
+    A candidate is as likely as not beforehand, and a labeler starts as one that
+    was right in 8 of 10 votes of either kind, so that a few spans don't turn it around.
+    Patterns that are ``sure``, those of strict matches, stay certain.
+    """
+    true = np.where(sure, 1, 1 / (1 + np.exp(-2.0 * votes.sum(axis=1))))
     for _ in range(rounds):
-        score = np.log((counts @ true + 1) / (counts @ (1 - true) + 1)) * np.ones(len(votes))
+        score = np.zeros(len(votes))
         for labeler in votes.T:
-            for vote in (-1, 0, 1):
+            for vote, right, wrong in ((-1, 2, 8), (0, 5, 5), (1, 8, 2)):
                 cast = labeler == vote
-                yes = (counts[cast] @ true[cast] + 1) / (counts @ true + 3)
-                no = (counts[cast] @ (1 - true[cast]) + 1) / (counts @ (1 - true) + 3)
+                yes = (counts[cast] @ true[cast] + right) / (counts @ true + 15)
+                no = (counts[cast] @ (1 - true[cast]) + wrong) / (counts @ (1 - true) + 15)
                 score[cast] += np.log(yes / no)
-        true = 1 / (1 + np.exp(-score))
+        true = np.where(sure, 1, 1 / (1 + np.exp(-score)))
     return true
 
 
@@ -151,18 +169,17 @@ def _features(kinds: np.ndarray, votes: np.ndarray, shapes: np.ndarray) -> np.nd
 def accepted_patterns(spans: DataFrame) -> set[tuple]:
     """(kind, votes..., shape) that the trained classifier takes for personal data.
 
-    Reads one row per pattern with its count; there are at most 4 kinds * 27
-    votes * 6 shapes of them, however many texts there are.
+    Reads one row per pattern with its count; there are at most 5 kinds * 27
+    votes * 6 shapes of them, strict or not, however many texts there are.
     """
-    rows = spans.groupBy("kind", "votes", "shape").count().collect()
+    rows = spans.groupBy("kind", "votes", "shape", "strict").count().collect()
     if not rows:
         return set()
     kinds, shapes = (np.array([r[c] for r in rows]) for c in ("kind", "shape"))
     votes, counts = np.array([r["votes"] for r in rows]), np.array([r["count"] for r in rows], dtype=float)
     features = _features(kinds, votes, shapes)
-    weights = train_classifier(features, estimate(votes, counts), counts)
-    # A span needs more voices for it than against it besides the classifier's word.
-    taken = (features @ weights > 0) & (votes.sum(axis=1) > 0)
+    weights = train_classifier(features, estimate(votes, counts, np.array([r["strict"] for r in rows])), counts)
+    taken = features @ weights > 0
     return {(r["kind"], *r["votes"], r["shape"]) for r, yes in zip(rows, taken, strict=True) if yes}
 
 
@@ -197,5 +214,5 @@ def personal_data_query(spark: SparkSession, root: str) -> DataFrame:
     strict = F.filter("spans", lambda s: s["strict"])
     told = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
     count = lambda kind: F.size(F.filter(strict, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
-    counts = [count(kind) for kind in KINDS]
+    counts = [count(kind) for kind in STRICT_KINDS]
     return found.select("doc_id", *counts, F.sha2(told(strict).cast("binary"), 256).alias("base_sha256"), told(F.col("spans")).alias("spans"))

@@ -7,7 +7,7 @@ named user. System turns belong to nobody and stay as they are.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderlake.sources.raw import table_path
@@ -18,6 +18,10 @@ PART_TURNS = 256
 LEAD_TURNS = 8
 
 
+def _plain(text: Column) -> Column:
+    return F.replace(F.replace(text, F.lit("<|"), F.lit("< |")), F.lit("|>"), F.lit("| >"))
+
+
 def rotate_perspectives(turns: DataFrame, part_turns: int = PART_TURNS, lead_turns: int = LEAD_TURNS) -> DataFrame:
     """One row per conversation part and participant: conv_id, part, speaker, n_turns, text, mask.
 
@@ -34,14 +38,16 @@ def rotate_perspectives(turns: DataFrame, part_turns: int = PART_TURNS, lead_tur
     A turn repeated exactly counts once; different turns of one number follow
     by role and text. NULL text is empty, a NULL role speaks as ``unknown``. A
     row without turn number makes a part of its own (part NULL) that opens with
-    no other turns. One without conv_id is a conversation of its own.
+    no other turns. One without conv_id is a conversation of its own. Where a
+    text or role has ``<|`` or ``|>`` itself, a blank is put between the two
+    characters, so that nothing said can pass for a mark.
     """
-    role = F.coalesce("role", F.lit("unknown"))
+    role = _plain(F.coalesce("role", F.lit("unknown")))
     row_hash = F.xxhash64("turn", "role", "text")
     told = turns.select(
         F.struct("conv_id", F.when(F.col("conv_id").isNull(), row_hash).alias("lost")).alias("talk"),
         F.struct(F.floor(F.col("turn") / part_turns).alias("part"), F.when(F.col("turn").isNull(), row_hash).alias("alone")).alias("place"),
-        F.struct("turn", role.alias("role"), F.coalesce("text", F.lit("")).alias("text")).alias("told"),
+        F.struct("turn", role.alias("role"), _plain(F.coalesce("text", F.lit(""))).alias("text")).alias("told"),
     )
     parts = told.groupBy("talk", "place").agg(F.sort_array(F.collect_set("told")).alias("turns"))
     speakers = told.select("talk", F.col("told.role").alias("speaker")).where("speaker != 'system'").distinct()
