@@ -11,9 +11,12 @@
 4. Every posting list is led by one of its sets. Where a leader has many sets,
    each is first compared with the leader alone. Those that are linked to it
    need no comparison among themselves, so the work on a large family of
-   copies grows with its size. All other pairs are compared exactly, in
-   blocks, by matrix products of their shingles. A block pair returns one link
-   per set at most, a spanning forest of its links, never the pairs themselves.
+   copies grows with its size. The others are posted again, under the shingles
+   that set them apart from the leader: texts that only share a template never
+   meet, and no link is lost (:func:`_near_leader`). Sets that meet are compared
+   exactly, in blocks, by matrix products of their shingles. A block pair
+   returns one link per set at most, a spanning forest of its links, never the
+   pairs themselves.
 5. Connected components of these links are the groups of near duplicates.
 
 A pair exactly at the similarity misses step 2 with a chance below 1e-5; above
@@ -128,15 +131,38 @@ def _forest(table: pa.Table, percent: int) -> pa.Table:
 
 
 def _near_leader(leader: int, table: pa.Table, percent: int) -> pa.Table:
-    """Which of the table's sets reach the similarity with the leader's, which is among them."""
+    """Which of the table's sets reach the similarity with the leader's, which is among them, and where to post the others.
+
+    A set of n shingles shares at least ``percent`` of them with any set that
+    it is linked to. So if all sets order their shingles alike, two linked sets
+    have one in common among the first n - ceil(n * percent / 100) + 1 of each.
+    Here the shingles that the leader lacks come first; ``own`` are those among
+    a set's first, and ``template`` tells whether the leader's are among them too.
+    """
     ids = table.column("set_id").to_numpy()
     sets = [np.frombuffer(s, dtype=np.uint64) for s in table.column("shingles").to_pylist()]
-    own = sets[int(np.flatnonzero(ids == leader)[0])]
+    led_by = sets[int(np.flatnonzero(ids == leader)[0])]
     sizes = np.array([len(s) for s in sets])
-    common = np.add.reduceat(np.isin(np.concatenate(sets), own).astype(np.int64), np.cumsum(sizes) - sizes)
-    near = 100 * common >= percent * (sizes + len(own) - common)
-    others = ids != leader
-    return pa.table({"leader": np.full(int(others.sum()), leader), "set_id": ids[others], "near": near[others]})
+    starts = np.cumsum(sizes) - sizes
+    shingles = np.concatenate(sets)
+    lacking = ~np.isin(shingles, led_by)
+    apart = np.add.reduceat(lacking.astype(np.int64), starts)
+    common = sizes - apart
+    near = 100 * common >= percent * (sizes + len(led_by) - common)
+    first = sizes + (-percent * sizes) // 100 + 1
+    place = np.cumsum(lacking) - np.repeat(np.cumsum(apart) - apart, sizes)
+    own = shingles[lacking & (place <= np.repeat(first, sizes))].view(np.int64)
+    ends = np.concatenate([[0], np.cumsum(np.minimum(apart, first))]).astype(np.int32)
+    result = pa.table(
+        {
+            "leader": np.full(len(ids), leader),
+            "set_id": ids,
+            "near": near,
+            "own": pa.ListArray.from_arrays(pa.array(ends), pa.array(own)),
+            "template": apart < first,
+        }
+    )
+    return result.filter(pa.array(ids != leader))
 
 
 def near_duplicates(
@@ -195,34 +221,60 @@ def _links(work: Workspace, source: DataFrame, signed: DataFrame, width: int, pe
     )
     blocks = led.groupBy("leader").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks")).checkpoint()
     stars = work.keep(_stars(led, blocks, sets, percent), "stars")
-    small = led.join(blocks.where("blocks = 1"), "leader").select("leader", "set_id", F.lit(0).alias("i"), F.lit(0).alias("j"))
-    compared = small.union(_block_pairs(stars)).join(sets, "set_id").groupBy("leader", "i", "j").applyInArrow(lambda t: _forest(t, percent), "a long, b long")
+    small = led.join(blocks.where("blocks = 1"), "leader").select(F.col("leader").alias("list"), "set_id", F.lit(0).alias("i"), F.lit(0).alias("j"))
+    meeting = small.union(_block_pairs(_lists(work, stars)))
+    compared = meeting.join(sets, "set_id").groupBy("list", "i", "j").applyInArrow(lambda t: _forest(t, percent), "a long, b long")
     return work.keep(compared.union(stars.where("near").select("set_id", "leader")).distinct(), "links")
 
 
 def _stars(led: DataFrame, blocks: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Per leader of several blocks and set it leads: leader, set_id, near. The leader's set is sent to each of its blocks."""
+    """Per leader of several blocks and set it leads: the columns of :func:`_near_leader`. The leader's set is sent to each of its blocks."""
     large = blocks.where("blocks > 1")
     block = F.pmod(F.xxhash64("set_id", "leader"), F.col("blocks")).cast("int")
     members = led.where("set_id != leader").join(large, "leader").select("leader", "set_id", block.alias("block"))
     leaders = large.select("leader", F.col("leader").alias("set_id"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"))
     return members.union(leaders).join(sets, "set_id").groupBy("leader", "block").applyInArrow(
-        lambda key, table: _near_leader(key[0].as_py(), table, percent), "leader long, set_id long, near boolean"
+        lambda key, table: _near_leader(key[0].as_py(), table, percent), "leader long, set_id long, near boolean, own array<long>, template boolean"
+    )
+
+
+def _lists(work: Workspace, stars: DataFrame) -> DataFrame:
+    """list, set_id, near: sets that may be linked although no leader links them, posted under their own shingles.
+
+    ``near`` marks the sets of the list's largest family, which leaders already
+    link with each other. A list of one family has nothing to compare, and of
+    lists with the same sets one is enough.
+    """
+    mixed = stars.groupBy("leader").agg(F.bool_and("near").alias("alike")).where(~F.col("alike"))
+    template = F.when(F.col("template"), F.array(F.xxhash64("leader"))).otherwise(F.array().cast("array<long>"))
+    posted = stars.join(mixed, "leader", "left_semi").select("set_id", F.explode(F.concat("own", template)).alias("list")).distinct()
+    families = component_labels(stars.where("near"), "set_id", "leader").withColumnsRenamed({"node": "set_id", "component_id": "family"})
+    posted = work.keep(posted.join(families, "set_id", "left").withColumn("family", F.coalesce("family", "set_id")), "posted")
+
+    marks = [F.bit_xor(F.xxhash64("set_id", F.lit(k))).alias(f"mark{k}") for k in (0, 1)]
+    parts = posted.groupBy("list", "family").agg(F.count(F.lit(1)).alias("n"), *marks)
+    lists = parts.groupBy("list").agg(
+        F.count(F.lit(1)).alias("families"),
+        F.sum("n").alias("n"),
+        F.max(F.struct("n", "family"))["family"].alias("largest"),
+        *[F.bit_xor(f"mark{k}").alias(f"mark{k}") for k in (0, 1)],
     )
+    chosen = lists.where("families > 1").groupBy("n", "mark0", "mark1").agg(F.min(F.struct("list", "largest")).alias("l")).select("l.*")
+    return work.keep(posted.join(chosen, "list").select("list", "set_id", (F.col("family") == F.col("largest")).alias("near")), "lists")
 
 
-def _block_pairs(stars: DataFrame) -> DataFrame:
-    """leader, set_id, i, j: sets dealt to block pairs so that each one not near its leader meets all others of that leader.
+def _block_pairs(lists: DataFrame) -> DataFrame:
+    """list, set_id, i, j: sets dealt to block pairs so that each one outside the largest family meets all others of its list.
 
-    Blocks of sets that are not near come first; two blocks of near sets make no pair.
+    Blocks of sets outside it come first; two blocks of the family make no pair.
     """
     in_blocks = lambda which: F.ceil(F.count_if(which) / BLOCK).cast("int")
-    sizes = stars.groupBy("leader").agg(in_blocks(~F.col("near")).alias("apart"), in_blocks(F.col("near")).alias("close")).where("apart > 0")
-    place = lambda n: F.pmod(F.xxhash64("set_id", "leader"), F.greatest(F.col(n), F.lit(1))).cast("int")
+    sizes = lists.groupBy("list").agg(in_blocks(~F.col("near")).alias("apart"), in_blocks(F.col("near")).alias("close"))
+    place = lambda n: F.pmod(F.xxhash64("set_id", "list"), F.greatest(F.col(n), F.lit(1))).cast("int")
     own = F.when(F.col("near"), F.col("apart") + place("close")).otherwise(place("apart"))
     last = F.when(F.col("near"), F.col("apart")).otherwise(F.col("apart") + F.col("close")) - 1
-    dealt = stars.join(sizes, "leader").select("leader", "set_id", own.alias("own"), F.explode(F.sequence(F.lit(0), last)).alias("other"))
-    return dealt.select("leader", "set_id", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
+    dealt = lists.join(sizes, "list").select("list", "set_id", own.alias("own"), F.explode(F.sequence(F.lit(0), last)).alias("other"))
+    return dealt.select("list", "set_id", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
 
 
 def _likely(source: DataFrame, wanted: DataFrame) -> DataFrame:
