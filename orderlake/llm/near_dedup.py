@@ -133,11 +133,14 @@ def _forest(table: pa.Table, percent: int) -> pa.Table:
 def _near_leader(leader: int, table: pa.Table, percent: int) -> pa.Table:
     """Which of the table's sets reach the similarity with the leader's, which is among them, and where to post the others.
 
-    A set of n shingles shares at least ``percent`` of them with any set that
-    it is linked to. So if all sets order their shingles alike, two linked sets
-    have one in common among the first n - ceil(n * percent / 100) + 1 of each.
-    Here the shingles that the leader lacks come first; ``own`` are those among
-    a set's first, and ``template`` tells whether the leader's are among them too.
+    A set of n shingles shares at least the part t = ``percent`` / 100 of them
+    with any set that it is linked to, and 2t / (1 + t) if the other is no
+    smaller. So if all sets order their shingles alike, two linked sets have one
+    in common among the first n - ceil(t n) + 1 of the larger and the first
+    n - ceil(2t n / (1 + t)) + 1 of the smaller. Here the shingles that the
+    leader lacks come first: ``own`` are those within the larger number,
+    ``brief`` is the smaller number, and ``template`` tells whether the larger
+    one reaches the leader's shingles, too.
     """
     ids = table.column("set_id").to_numpy()
     sets = [np.frombuffer(s, dtype=np.uint64) for s in table.column("shingles").to_pylist()]
@@ -150,6 +153,7 @@ def _near_leader(leader: int, table: pa.Table, percent: int) -> pa.Table:
     common = sizes - apart
     near = 100 * common >= percent * (sizes + len(led_by) - common)
     first = sizes + (-percent * sizes) // 100 + 1
+    brief = sizes + (-2 * percent * sizes) // (100 + percent) + 1
     place = np.cumsum(lacking) - np.repeat(np.cumsum(apart) - apart, sizes)
     own = shingles[lacking & (place <= np.repeat(first, sizes))].view(np.int64)
     ends = np.concatenate([[0], np.cumsum(np.minimum(apart, first))]).astype(np.int32)
@@ -160,6 +164,7 @@ def _near_leader(leader: int, table: pa.Table, percent: int) -> pa.Table:
             "near": near,
             "own": pa.ListArray.from_arrays(pa.array(ends), pa.array(own)),
             "template": apart < first,
+            "brief": brief,
         }
     )
     return result.filter(pa.array(ids != leader))
@@ -234,45 +239,52 @@ def _stars(led: DataFrame, blocks: DataFrame, sets: DataFrame, percent: int) ->
     members = led.where("set_id != leader").join(large, "leader").select("leader", "set_id", block.alias("block"))
     leaders = large.select("leader", F.col("leader").alias("set_id"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"))
     return members.union(leaders).join(sets, "set_id").groupBy("leader", "block").applyInArrow(
-        lambda key, table: _near_leader(key[0].as_py(), table, percent), "leader long, set_id long, near boolean, own array<long>, template boolean"
+        lambda key, table: _near_leader(key[0].as_py(), table, percent), "leader long, set_id long, near boolean, own array<long>, template boolean, brief long"
     )
 
 
 def _lists(work: Workspace, stars: DataFrame) -> DataFrame:
-    """list, set_id, near: sets that may be linked although no leader links them, posted under their own shingles.
+    """list, set_id, meets: sets that may be linked although no leader links them, posted under their own shingles.
 
-    ``near`` marks the sets of the list's largest family, which leaders already
-    link with each other. A list of one family has nothing to compare, and of
-    lists with the same sets one is enough.
+    In each list, those that ``meets`` marks must be compared with all others.
+    These are the sets outside the list's largest family, as leaders already
+    link the sets of a family; or, if they are fewer, the sets with the list's
+    shingle among their ``brief`` first ones, as one of two linked sets has it
+    there. Of lists with the same sets one is enough.
     """
     mixed = stars.groupBy("leader").agg(F.bool_and("near").alias("alike")).where(~F.col("alike"))
     template = F.when(F.col("template"), F.array(F.xxhash64("leader"))).otherwise(F.array().cast("array<long>"))
-    posted = stars.join(mixed, "leader", "left_semi").select("set_id", F.explode(F.concat("own", template)).alias("list")).distinct()
+    placed = stars.join(mixed, "leader", "left_semi").select("set_id", "brief", F.posexplode(F.concat("own", template)).alias("place", "list"))
+    posted = placed.groupBy("list", "set_id").agg(F.bool_or(F.col("place") < F.col("brief")).alias("early"))
     families = component_labels(stars.where("near"), "set_id", "leader").withColumnsRenamed({"node": "set_id", "component_id": "family"})
     posted = work.keep(posted.join(families, "set_id", "left").withColumn("family", F.coalesce("family", "set_id")), "posted")
 
-    marks = [F.bit_xor(F.xxhash64("set_id", F.lit(k))).alias(f"mark{k}") for k in (0, 1)]
-    parts = posted.groupBy("list", "family").agg(F.count(F.lit(1)).alias("n"), *marks)
+    marks = [F.bit_xor(F.xxhash64("set_id", "early", F.lit(k))).alias(f"mark{k}") for k in (0, 1)]
+    parts = posted.groupBy("list", "family").agg(F.count(F.lit(1)).alias("n"), F.count_if("early").alias("early"), *marks)
     lists = parts.groupBy("list").agg(
-        F.count(F.lit(1)).alias("families"),
         F.sum("n").alias("n"),
-        F.max(F.struct("n", "family"))["family"].alias("largest"),
+        F.sum("early").alias("early_ones"),
+        F.max(F.struct("n", "family")).alias("largest"),
         *[F.bit_xor(f"mark{k}").alias(f"mark{k}") for k in (0, 1)],
     )
-    chosen = lists.where("families > 1").groupBy("n", "mark0", "mark1").agg(F.min(F.struct("list", "largest")).alias("l")).select("l.*")
-    return work.keep(posted.join(chosen, "list").select("list", "set_id", (F.col("family") == F.col("largest")).alias("near")), "lists")
+    outside = F.col("n") - F.col("largest.n")
+    open_lists = lists.where((outside > 0) & (F.col("early_ones") > 0)).withColumn("by_place", F.col("early_ones") < outside)
+    chosen = open_lists.groupBy("n", "mark0", "mark1").agg(F.min(F.struct("list", "largest.family", "by_place")).alias("l"))
+    chosen = chosen.select("l.list", F.col("l.family").alias("largest"), "l.by_place")
+    meets = F.when(F.col("by_place"), F.col("early")).otherwise(F.col("family") != F.col("largest"))
+    return work.keep(posted.join(chosen, "list").select("list", "set_id", meets.alias("meets")), "lists")
 
 
 def _block_pairs(lists: DataFrame) -> DataFrame:
-    """list, set_id, i, j: sets dealt to block pairs so that each one outside the largest family meets all others of its list.
+    """list, set_id, i, j: sets dealt to block pairs so that each one that ``meets`` marks is with every other set of its list once.
 
-    Blocks of sets outside it come first; two blocks of the family make no pair.
+    Blocks of marked sets come first; two blocks of other sets make no pair.
     """
     in_blocks = lambda which: F.ceil(F.count_if(which) / BLOCK).cast("int")
-    sizes = lists.groupBy("list").agg(in_blocks(~F.col("near")).alias("apart"), in_blocks(F.col("near")).alias("close"))
+    sizes = lists.groupBy("list").agg(in_blocks(F.col("meets")).alias("marked"), in_blocks(~F.col("meets")).alias("rest"))
     place = lambda n: F.pmod(F.xxhash64("set_id", "list"), F.greatest(F.col(n), F.lit(1))).cast("int")
-    own = F.when(F.col("near"), F.col("apart") + place("close")).otherwise(place("apart"))
-    last = F.when(F.col("near"), F.col("apart")).otherwise(F.col("apart") + F.col("close")) - 1
+    own = F.when(F.col("meets"), place("marked")).otherwise(F.col("marked") + place("rest"))
+    last = F.when(F.col("meets"), F.col("marked") + F.col("rest")).otherwise(F.col("marked")) - 1
     dealt = lists.join(sizes, "list").select("list", "set_id", own.alias("own"), F.explode(F.sequence(F.lit(0), last)).alias("other"))
     return dealt.select("list", "set_id", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
 
