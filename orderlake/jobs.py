@@ -436,7 +436,7 @@ def stream_status_counts_hourly_job(spark: SparkSession, root: str) -> DataFrame
     from orderlake.streaming import feed_streams
 
     work = new_work_dir(spark, "stream_status_counts_hourly")
-    feed_streams.start_hourly_status_counts(spark, _feed_source(root), f"{work}/counts", f"{work}/_checkpoint")
+    feed_streams.start_hourly_status_counts(spark, _feed_source(root), f"{work}/counts", f"{work}/_checkpoint", final_path=f"{work}/final")
     return feed_streams.hourly_status_counts(spark, f"{work}/counts")
 
 
@@ -578,8 +578,8 @@ def stream_overdue_shipments_job(spark: SparkSession, root: str) -> DataFrame:
     from orderlake.streaming import feed_streams
 
     work = new_work_dir(spark, "stream_overdue_shipments")
-    feed_streams.start_overdue_shipments(spark, _feed_source(root), f"{work}/alerts", f"{work}/_checkpoint")
-    return feed_streams.overdue_shipments(spark, f"{work}/alerts")
+    feed_streams.start_overdue_shipments(spark, _feed_source(root), f"{work}/times", f"{work}/_checkpoint", alerts_path=f"{work}/alerts")
+    return feed_streams.overdue_shipments(spark, f"{work}/times")
 
 
 # ---------------------------------------------------------------- graph

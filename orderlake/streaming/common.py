@@ -78,6 +78,15 @@ def log_writer(log_path: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
+def publish_once(rows: DataFrame, path: str, key: Sequence[str], batch_id: int) -> None:
+    """Append the rows whose ``key`` no earlier batch has published; a replayed batch replaces its own rows."""
+    published = read_if_stored(rows.sparkSession, path)
+    if published is not None:
+        earlier = published.where(F.col(BATCH_COLUMN) < batch_id).select(*key)
+        rows = rows.join(earlier, list(key), "left_anti")
+    log_batch(rows, path, batch_id)
+
+
 def read_log(spark: SparkSession, log_path: str, schema: T.StructType | None = None) -> DataFrame:
     """All logged rows with their batch id; an empty log reads as no rows."""
     stored = read_if_stored(spark, log_path)

@@ -120,3 +120,29 @@ def test_half_a_second_over_two_days_is_too_late(spark):
     base = _land(spark, events)
     feed_streams.start_hourly_status_counts(spark, f"{base}/in/*", f"{base}/log", f"{base}/ck")
     assert [r.events for r in feed_streams.hourly_status_counts(spark, f"{base}/log").collect()] == [1]
+
+
+def test_alerts_and_final_hours_are_sent_once(spark):
+    """Three restarts: each alert and each final hour comes with the batch that makes it certain, and never again."""
+    start = dt.datetime(2024, 5, 1, 12)
+    after = lambda **kw: start + dt.timedelta(**kw)
+    batches = [
+        [_event(1, "slow", "shipped", start), _event(2, "fast", "shipped", start), _event(3, "fast", "delivered", after(days=3))],
+        [_event(4, "other", "created", after(days=15)), _event(1, "slow", "shipped", start)],
+        # "old" lands after its deadline has passed; "slow" is reported as delivered in time, too late to stop its alert
+        [_event(5, "old", "shipped", after(hours=-1)), _event(6, "slow", "delivered", after(days=14), after(days=15)), _event(7, "other", "shipped", after(days=16))],
+    ]
+    base = tempfile.mkdtemp(prefix="feed-once-")
+    alerts, hours = [], []
+    for i, events in enumerate(batches):
+        spark.createDataFrame(events, FEED_SCHEMA).coalesce(1).write.parquet(f"{base}/in/{i}")
+        feed_streams.start_overdue_shipments(spark, f"{base}/in/*", f"{base}/times", f"{base}/ck1", alerts_path=f"{base}/alerts")
+        feed_streams.start_hourly_status_counts(spark, f"{base}/in/*", f"{base}/counts", f"{base}/ck2", final_path=f"{base}/hours")
+        alerts.append(sorted(r.order_id for r in spark.read.parquet(f"{base}/alerts").collect()))
+        hours.append(sorted((r.window_start, r.order_status, r.events) for r in spark.read.parquet(f"{base}/hours").collect()))
+    assert alerts == [[], ["slow"], ["old", "slow"]]
+    assert [r.order_id for r in feed_streams.overdue_shipments(spark, f"{base}/times").collect()] == ["old"]
+    first = (start, "shipped", 2)
+    delivered = (after(days=3), "delivered", 1)
+    assert hours[0] == [first] and hours[1] == [first, delivered]
+    assert hours[2] == [(after(hours=-1), "shipped", 1), first, delivered]
