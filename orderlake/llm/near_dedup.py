@@ -252,12 +252,23 @@ def _lists(work: Workspace, stars: DataFrame) -> DataFrame:
     shingle among their ``brief`` first ones, as one of two linked sets has it
     there. Of lists with the same sets one is enough.
     """
-    mixed = stars.groupBy("leader").agg(F.bool_and("near").alias("alike")).where(~F.col("alike"))
-    template = F.when(F.col("template"), F.array(F.xxhash64("leader"))).otherwise(F.array().cast("array<long>"))
-    placed = stars.join(mixed, "leader", "left_semi").select("set_id", "brief", F.posexplode(F.concat("own", template)).alias("place", "list"))
-    posted = placed.groupBy("list", "set_id").agg(F.bool_or(F.col("place") < F.col("brief")).alias("early"))
     families = component_labels(stars.where("near"), "set_id", "leader").withColumnsRenamed({"node": "set_id", "component_id": "family"})
-    posted = work.keep(posted.join(families, "set_id", "left").withColumn("family", F.coalesce("family", "set_id")), "posted")
+    family = F.coalesce("family", "set_id")
+    led = stars.select("leader", "set_id").join(families, "set_id", "left").select("leader", "set_id", family.alias("family"))
+    led = work.keep(led, "families")
+    mixed = led.groupBy("leader").agg(F.min("family").alias("a"), F.max("family").alias("b")).where("a != b").select("leader")
+    template = F.when(F.col("template"), F.array(F.xxhash64("leader"))).otherwise(F.array().cast("array<long>"))
+    placed = stars.join(led.join(mixed, "leader", "left_semi"), ["leader", "set_id"])
+    placed = placed.select("leader", "set_id", "family", "brief", F.posexplode(F.concat("own", template)).alias("place", "list"))
+    # Where a leader's lists would take more comparisons than one list of all its sets, that one list serves.
+    posts = placed.groupBy("leader", "list").agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("place") < F.col("brief")).alias("early"))
+    apart = posts.groupBy("leader").agg(F.sum(F.when(F.col("n") > 1, F.col("early") * F.col("n").cast("double")).otherwise(0.0)).alias("apart"))
+    whole = led.groupBy("leader").agg(F.count(F.lit(1)).alias("n")).join(apart, "leader").where("apart >= double(n) * n").select("leader")
+    whole = work.keep(whole, "whole")
+    together = led.join(whole, "leader", "left_semi").select(F.xxhash64("leader").alias("list"), "set_id", "family", F.lit(0).alias("place"), F.lit(1).alias("brief"))
+    placed = placed.join(whole, "leader", "left_anti").select(together.columns).union(together)
+    posted = placed.groupBy("list", "set_id", "family").agg(F.bool_or(F.col("place") < F.col("brief")).alias("early"))
+    posted = work.keep(posted, "posted")
 
     marks = [F.bit_xor(F.xxhash64("set_id", "early", F.lit(k))).alias(f"mark{k}") for k in (0, 1)]
     parts = posted.groupBy("list", "family").agg(F.count(F.lit(1)).alias("n"), F.count_if("early").alias("early"), *marks)
