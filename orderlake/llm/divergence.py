@@ -31,6 +31,8 @@ from orderlake.sources.raw import table_path
 LEAST_DOCUMENTS = 30
 #: Terms that one CountVectorizer holds, about, and languages that have a character of their own in it.
 MODEL_TERMS, MODEL_LANGUAGES = 1_000_000, 100
+#: Documents' vectors that a task sums at a time.
+VECTORS = 1000
 #: Terms and sources whose probabilities are compared at a time.
 TERM_BLOCK, SOURCE_BLOCK = 1024, 128
 #: Added to every count, and what probabilities are counted in.
@@ -86,11 +88,14 @@ def _count_documents(batches: Iterable[pa.RecordBatch], languages: list[str]) ->
 
 
 def _sum_vectors(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Sums of the sparse vectors (lang, source, vector) per lang and source, a batch at a time."""
-    for batch in batches:
-        keys = list(zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True))
+    """Sums of the sparse vectors (lang, source, vector) per lang and source, over ``VECTORS`` at a time.
+
+    Sorting the entries of a whole batch would take many times the batch's own memory.
+    """
+    for part in (batch.slice(start, VECTORS) for batch in batches for start in range(0, len(batch), VECTORS)):
+        keys = list(zip(part.column(0).to_pylist(), part.column(1).to_pylist(), strict=True))
         groups = {key: i for i, key in enumerate(dict.fromkeys(keys))}
-        indices, values = batch.column(2).field("indices"), batch.column(2).field("values")
+        indices, values = part.column(2).field("indices"), part.column(2).field("values")
         group = np.repeat([groups[key] for key in keys], indices.value_lengths().to_numpy())
         entries, at = np.unique((group.astype(np.int64) << 32) | indices.flatten().to_numpy(), return_inverse=True)
         sums = np.bincount(at, weights=values.flatten().to_numpy(), minlength=len(entries)).astype(np.int64)

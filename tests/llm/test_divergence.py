@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from orderlake.llm import divergence
@@ -56,3 +59,25 @@ def test_odd_rows_several_models_and_many_sources(spark, monkeypatch):
         got = [tuple(r) for r in audit_sources(docs, top_terms=4, least_documents=3, model_terms=model_terms).collect()]
         assert len(got) == len(set(got)) and set(got) == expected
     assert audit_sources(docs.limit(0)).collect() == []
+
+
+def test_summing_a_large_batch_of_vectors_takes_little_memory():
+    rows, terms = 10_000, 100
+    places = pa.ListArray.from_arrays(np.arange(0, rows * terms + 1, terms, dtype=np.int32), pa.array(np.arange(rows * terms, dtype=np.int32) % 5000))
+    ones = pa.ListArray.from_arrays(places.offsets, pa.array(np.ones(rows * terms)))
+    vectors = pa.StructArray.from_arrays([places, ones], names=["indices", "values"])
+    batch = pa.RecordBatch.from_arrays([pa.array(["de"] * rows), pa.array(["a", "b"] * (rows // 2)), vectors], names=["lang", "source", "vector"])
+    found = Counter()
+    tracemalloc.start()
+    try:
+        for part in divergence._sum_vectors([batch]):
+            sources, at, counts = (part.column(i) for i in (1, 2, 3))
+            for source in ("a", "b"):
+                own = np.array(sources.to_pylist()) == source
+                found[source] += int(counts.to_numpy()[own].sum())
+            assert len(set(zip(sources.to_pylist(), at.to_pylist()))) == len(part)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert found == {"a": rows * terms // 2, "b": rows * terms // 2}
+    assert peak < batch.nbytes
